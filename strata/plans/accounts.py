@@ -24,13 +24,13 @@ ORDER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_
 
 # The account-order rule set: one fail, three drop and three warn rules.
 ORDER_RULES = [
-    quality.Rule("valid_order_key", F.col("o_orderkey").isNotNull(), "fail"),
-    quality.Rule("valid_customer_key", F.col("o_custkey").isNotNull(), "drop"),
-    quality.Rule("valid_total_price", F.col("o_totalprice") >= 0, "drop"),
-    quality.Rule("valid_order_date", F.col("o_orderdate").isNotNull(), "drop"),
-    quality.Rule("reasonable_price", F.col("o_totalprice") < 1000000, "warn"),
-    quality.Rule("valid_order_status", F.col("o_orderstatus").isin("O", "F", "P"), "warn"),
-    quality.Rule("valid_priority", F.col("o_orderpriority").isNotNull(), "warn"),
+    quality.Rule("valid_order_key", "o_orderkey IS NOT NULL", "fail"),
+    quality.Rule("valid_customer_key", "o_custkey IS NOT NULL", "drop"),
+    quality.Rule("valid_total_price", "o_totalprice >= 0", "drop"),
+    quality.Rule("valid_order_date", "o_orderdate IS NOT NULL", "drop"),
+    quality.Rule("reasonable_price", "o_totalprice < 1000000", "warn"),
+    quality.Rule("valid_order_status", "o_orderstatus IN ('O', 'F', 'P')", "warn"),
+    quality.Rule("valid_priority", "o_orderpriority IS NOT NULL", "warn"),
 ]
 
 

@@ -28,23 +28,23 @@ PRODUCT_COLUMNS = ["product_id", "product_name", "subcategory_code", "brand", "u
 
 # The star schema's five drop rules on raw orders.
 ORDER_DROP_RULES = [
-    quality.Rule("valid_order_id", F.col("order_id").isNotNull(), "drop"),
-    quality.Rule("valid_customer", F.col("customer_id").isNotNull(), "drop"),
-    quality.Rule("valid_product", F.col("product_id").isNotNull(), "drop"),
-    quality.Rule("valid_quantity", F.col("quantity").isNotNull() & (F.col("quantity") != 0), "drop"),
-    quality.Rule("valid_unit_price", F.col("unit_price").isNotNull() & (F.col("unit_price") >= 0), "drop"),
+    quality.Rule("valid_order_id", "order_id IS NOT NULL", "drop"),
+    quality.Rule("valid_customer", "customer_id IS NOT NULL", "drop"),
+    quality.Rule("valid_product", "product_id IS NOT NULL", "drop"),
+    quality.Rule("valid_quantity", "quantity IS NOT NULL AND quantity <> 0", "drop"),
+    quality.Rule("valid_unit_price", "unit_price IS NOT NULL AND unit_price >= 0", "drop"),
 ]
 
 # The sales fact's rules: a NULL order id fails the update; seven warnings.
-FACT_FAIL_RULES = [quality.Rule("valid_order_id", F.col("order_id").isNotNull(), "fail")]
+FACT_FAIL_RULES = [quality.Rule("valid_order_id", "order_id IS NOT NULL", "fail")]
 FACT_WARN_RULES = [
-    quality.Rule("valid_store_key", F.col("store_key").isNotNull() & (F.col("store_key") >= -1)),
-    quality.Rule("valid_customer_key", F.col("customer_key").isNotNull() & (F.col("customer_key") >= -1)),
-    quality.Rule("valid_product_key", F.col("product_key").isNotNull() & (F.col("product_key") >= -1)),
-    quality.Rule("valid_payment_key", F.col("payment_method_key").isNotNull() & (F.col("payment_method_key") >= -1)),
-    quality.Rule("valid_date_key", F.col("order_date_key").isNotNull()),
-    quality.Rule("valid_amounts", (F.col("gross_amount") >= 0) & (F.col("net_amount") >= 0)),
-    quality.Rule("valid_quantity", F.col("quantity").isNotNull() & (F.col("quantity") != 0)),
+    quality.Rule("valid_store_key", "store_key IS NOT NULL AND store_key >= -1"),
+    quality.Rule("valid_customer_key", "customer_key IS NOT NULL AND customer_key >= -1"),
+    quality.Rule("valid_product_key", "product_key IS NOT NULL AND product_key >= -1"),
+    quality.Rule("valid_payment_key", "payment_method_key IS NOT NULL AND payment_method_key >= -1"),
+    quality.Rule("valid_date_key", "order_date_key IS NOT NULL"),
+    quality.Rule("valid_amounts", "gross_amount >= 0 AND net_amount >= 0"),
+    quality.Rule("valid_quantity", "quantity IS NOT NULL AND quantity <> 0"),
 ]
 
 # Payment method groups: exact, case-sensitive codes.

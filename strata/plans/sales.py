@@ -15,8 +15,8 @@ from strata.operators import cdc, quality
 from strata.sources.tables import read_table
 
 HEADER_RULES = [
-    quality.Rule("valid_amount", F.col("total_due") > 0, "drop"),
-    quality.Rule("valid_customer", F.col("customer_id").isNotNull(), "fail"),
+    quality.Rule("valid_amount", "total_due > 0", "drop"),
+    quality.Rule("valid_customer", "customer_id IS NOT NULL", "fail"),
 ]
 DETAIL_COLUMNS = ["sales_order_id", "sales_order_detail_id", "order_qty", "product_id", "unit_price",
                   "unit_price_discount", "line_total", "modified_date"]
