@@ -10,10 +10,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Run jobs in UTC so that timestamps, dates and windows are stable."""
+    """Run jobs in UTC so that timestamps, dates and windows are stable.
+
+    Listing a folder with many partitions (a date-partitioned table has one per
+    day) runs as a Spark job; unless configured, it uses one wave of tasks
+    instead of one task per folder.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(LISTING_PARALLELISM, None) is None:
+        spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
     return spark
 
 
