@@ -66,9 +66,24 @@ def scd1_state(changes: DataFrame, keys: Sequence[str], sequence_by: str, column
     return live.groupBy(*keys).agg(*aggs, F.max(seq).alias(sequence_by)).select(*keys, *columns, sequence_by)
 
 
+DEFAULT_CHUNK = 86_400_000_000  # one day, in the sequence's natural unit for timestamps (microseconds)
+
+
+def _chunk(seq: Column, dtype, width: int) -> Column:
+    """Sequence range a row belongs to; a key's events are windowed per range."""
+    from pyspark.sql import types as T
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        base = F.unix_micros(seq.cast("timestamp"))
+    elif isinstance(dtype, T.DateType):
+        base = F.unix_date(seq) * F.lit(86_400_000_000)
+    else:
+        base = seq.cast("long")
+    return F.floor(base / F.lit(width))
+
+
 def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str],
                  tiebreak: Sequence[str] | None = None, delete_when: Column | None = None,
-                 start_col: str = START_AT, end_col: str = END_AT) -> DataFrame:
+                 start_col: str = START_AT, end_col: str = END_AT, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
     """Type 2 history with half-open validity [start, end); the open version has a NULL end.
 
     Per key and sequence value one event survives (a delete wins, then the
@@ -76,20 +91,45 @@ def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, trac
     null-safely, those of the event before it opens no version; an upsert
     after a delete always does. A version ends at the next surviving event.
     Deletes close the current version and form no rows.
+
+    Skew: events are windowed per (key, sequence chunk), so a key with a huge
+    share of the feed spreads over many tasks. The first event of a chunk takes
+    its predecessor from the last event of the key's previous chunk, and the
+    last surviving event takes its end from the next chunk's first survivor;
+    both come from small per-chunk tables (one row per key and chunk).
     """
     tb = list(tiebreak) if tiebreak is not None else list(tracked)
     extra = [c for c in tb if c not in tracked and c not in keys and c != sequence_by]
     ev = changes.select(*keys, sequence_by, *tracked, *extra, _flag(delete_when).alias("_del"))
     ev = latest_by(ev, list(keys) + [sequence_by], ["_del"], tb)
-    w = Window.partitionBy(*keys).orderBy(sequence_by)
+    seq = F.col(sequence_by)
+    ev = ev.withColumn("_chunk", _chunk(seq, changes.schema[sequence_by].dataType, chunk_width))
+    part = list(keys) + ["_chunk"]
+    w_in = Window.partitionBy(*part).orderBy(sequence_by)
+    w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
     cur = F.struct(*[F.col(c) for c in tracked])
-    prev = F.lag(F.struct(F.col("_del").alias("d"), cur.alias("t")), 1).over(w)
+    event = F.struct(F.col("_del").alias("d"), cur.alias("t"))
+
+    # predecessor: inside the chunk, else the previous chunk's last event
+    last_of_chunk = ev.groupBy(*part).agg(F.max_by(event, seq).alias("_last"))
+    prev_chunk = last_of_chunk.select(*part, F.lag("_last", 1).over(w_chunks).alias("_prev_chunk"))
+    ev = (ev.withColumn("_prev_in", F.lag(event, 1).over(w_in))
+            .withColumn("_first", F.row_number().over(w_in) == 1)
+            .join(prev_chunk, part, "left"))
+    prev = F.when(F.col("_first"), F.col("_prev_chunk")).otherwise(F.col("_prev_in"))
     ev = ev.withColumn("_prev", prev)
     keep = (F.col("_del") | F.col("_prev").isNull() | F.col("_prev.d")
             | ~cur.eqNullSafe(F.col("_prev.t")))
-    kept = ev.where(keep).drop("_prev")
-    versions = kept.withColumn(end_col, F.lead(F.col(sequence_by), 1).over(w)).where(~F.col("_del"))
-    return versions.select(*keys, *tracked, F.col(sequence_by).alias(start_col), end_col)
+    kept = ev.where(keep).select(*keys, "_chunk", sequence_by, *tracked, "_del")
+
+    # successor among survivors: inside the chunk, else the next chunk's first survivor
+    first_of_chunk = kept.groupBy(*part).agg(F.min(seq).alias("_first_seq"))
+    next_chunk = first_of_chunk.select(*part, F.lead("_first_seq", 1).over(w_chunks).alias("_next_chunk"))
+    versions = (kept.withColumn("_next_in", F.lead(seq, 1).over(w_in))
+                .join(next_chunk, part, "left")
+                .withColumn(end_col, F.coalesce(F.col("_next_in"), F.col("_next_chunk")))
+                .where(~F.col("_del")))
+    return versions.select(*keys, *tracked, seq.alias(start_col), end_col)
 
 
 def current_versions(history: DataFrame, end_col: str = END_AT) -> DataFrame:
