@@ -152,3 +152,20 @@ ENTITLED_ROWS_FILTER_SQL = f"""
 SELECT customer_id, first_name, last_name, city, country FROM ({SILVER_CUSTOMERS_CLEAN_SQL})
 WHERE country IN ('Veltoria', 'Norland')
 """
+
+RETAIL_BATCH_SUMMARY_SQL = f"""
+WITH o AS ({SILVER_ORDERS_CLEANED_SQL}), c AS ({SILVER_CUSTOMERS_CLEAN_SQL})
+SELECT o.customer_id, c.first_name, c.last_name, c.customer_segment, count(o.order_id) AS total_orders,
+       CAST(sum(CAST(o.net_amount AS DECIMAL(17,2))) AS DOUBLE) AS total_revenue,
+       CAST(sum(CAST(o.net_amount AS DECIMAL(17,2))) AS DOUBLE) / count(o.net_amount) AS avg_order_value,
+       max(o.order_ts) AS last_order_date
+FROM o LEFT JOIN c ON o.customer_id = c.customer_id
+GROUP BY o.customer_id, c.first_name, c.last_name, c.customer_segment
+"""
+
+ORDER_APPEND_FLOWS_SQL = f"""
+SELECT order_id, customer_id, product_id, store_id, CAST({ORDER_TS_SQL} AS TIMESTAMPTZ) AS order_datetime,
+       CAST(quantity AS INTEGER) AS quantity, unit_price, CAST(discount_percent AS INTEGER) AS discount_percent,
+       total_amount, payment_method, source_system, source_file AS source_file_path, ingested_at AS ingestion_ts
+FROM shop_orders
+"""
