@@ -96,3 +96,65 @@ SELECT o.o_custkey, c.c_name, c.c_mktsegment, count(o.o_orderkey) AS total_order
 FROM ({ORDER_FEED_CHECKED_SQL}) o LEFT JOIN ({CDC_IGNORE_NULL_UPDATES_SQL}) c ON o.o_custkey = c.c_custkey
 GROUP BY o.o_custkey, c.c_name, c.c_mktsegment
 """
+
+CDC_APPLY_DELETES_SQL = f"""
+WITH ev AS (
+  SELECT * FROM (
+    SELECT c_custkey, processing_timestamp, {_TRACKED}, coalesce(operation = 'DELETE', false) AS is_del,
+           row_number() OVER (PARTITION BY c_custkey, processing_timestamp
+                              ORDER BY coalesce(operation = 'DELETE', false) DESC, {_TRACKED_DESC}) AS rn
+    FROM account_changes) WHERE rn = 1),
+marked AS (
+  SELECT *, lag(struct_pack(d := is_del, t := struct_pack({_TRACKED}))) OVER (PARTITION BY c_custkey ORDER BY processing_timestamp) AS prev
+  FROM ev),
+kept AS (
+  SELECT * FROM marked
+  WHERE is_del OR prev IS NULL OR prev.d OR prev.t IS DISTINCT FROM struct_pack({_TRACKED})),
+spans AS (
+  SELECT *, lead(processing_timestamp) OVER (PARTITION BY c_custkey ORDER BY processing_timestamp) AS nxt FROM kept)
+SELECT c_custkey, {_TRACKED}, processing_timestamp AS __START_AT, nxt AS __END_AT FROM spans WHERE NOT is_del
+"""
+
+SCD2_CURRENT_ROWS_SQL = f"SELECT * EXCLUDE (__END_AT) FROM ({CDC_SCD2_HISTORY_SQL}) WHERE __END_AT IS NULL"
+
+SCD2_CHANGED_KEY_HISTORY_SQL = f"""
+SELECT c_custkey, c_address, c_mktsegment, __START_AT, __END_AT,
+       CASE WHEN __END_AT IS NULL THEN 'Current' ELSE 'Historical' END AS status
+FROM ({CDC_SCD2_HISTORY_SQL}) h
+WHERE c_custkey IN (SELECT c_custkey FROM ({CDC_SCD2_HISTORY_SQL}) GROUP BY 1 HAVING count(*) > 1)
+"""
+
+SCD2_VERSION_COUNTS_SQL = f"SELECT c_custkey, count(*) AS version_count FROM ({CDC_SCD2_HISTORY_SQL}) GROUP BY 1"
+
+MODIFIED_ACCOUNTS_SEMI_JOIN_SQL = f"""
+SELECT c_custkey, record_type, c_address, c_mktsegment, processing_timestamp, operation FROM account_changes
+WHERE c_custkey IN (SELECT c_custkey FROM ({CDC_SCD1_LATEST_SQL}) WHERE record_type = 'modified')
+"""
+
+FAIL_RULE_GATE_SQL = """
+SELECT count(*) FILTER (WHERE o_orderkey IS NULL) AS violations,
+       CASE WHEN count(*) FILTER (WHERE o_orderkey IS NULL) = 0 THEN 'PASS' ELSE 'FAIL' END AS outcome
+FROM order_feed
+"""
+
+_WIN = f"""SELECT *, row_number() OVER (PARTITION BY c_custkey ORDER BY processing_timestamp DESC, {_TRACKED_DESC}) AS rn"""
+
+MERGE_CONDITIONAL_ACTIONS_SQL = f"""
+WITH t AS (SELECT * FROM ({_WIN} FROM account_changes WHERE processing_timestamp < TIMESTAMPTZ '2024-01-01 00:00:00+00')
+           WHERE rn = 1 AND (operation IS NULL OR operation NOT IN ('DELETE', 'TRUNCATE'))),
+s AS (SELECT * FROM ({_WIN} FROM account_changes WHERE processing_timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00')
+      WHERE rn = 1),
+j AS (SELECT t, s, CASE
+        WHEN t.c_custkey IS NOT NULL AND s.c_custkey IS NOT NULL AND s.operation = 'DELETE' THEN 'del'
+        WHEN t.c_custkey IS NOT NULL AND s.c_custkey IS NOT NULL
+             AND (t.c_name, t.c_address, t.c_phone, t.c_acctbal, t.c_mktsegment)
+                 IS DISTINCT FROM (s.c_name, s.c_address, s.c_phone, s.c_acctbal, s.c_mktsegment) THEN 'upd'
+        WHEN t.c_custkey IS NOT NULL THEN 'keep'
+        WHEN s.operation IS DISTINCT FROM 'DELETE' THEN 'ins' ELSE 'skip' END AS act
+      FROM t FULL JOIN s ON t.c_custkey = s.c_custkey)
+SELECT (t).c_custkey, (t).c_name, (t).c_address, (t).c_phone, (t).c_acctbal, (t).c_mktsegment, (t).processing_timestamp
+FROM j WHERE act = 'keep'
+UNION ALL
+SELECT (s).c_custkey, (s).c_name, (s).c_address, (s).c_phone, (s).c_acctbal, (s).c_mktsegment, (s).processing_timestamp
+FROM j WHERE act IN ('upd', 'ins')
+"""

@@ -169,3 +169,84 @@ SELECT order_id, customer_id, product_id, store_id, CAST({ORDER_TS_SQL} AS TIMES
        total_amount, payment_method, source_system, source_file AS source_file_path, ingested_at AS ingestion_ts
 FROM shop_orders
 """
+
+STABLE_SURROGATE_KEYS_SQL = """
+WITH first AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key
+               FROM (SELECT DISTINCT product_id FROM shop_products
+                     WHERE ingested_at < TIMESTAMPTZ '2024-01-01 00:00:00+00' AND product_id IS NOT NULL)),
+fresh AS (SELECT DISTINCT product_id FROM shop_products
+          WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM first))
+SELECT product_id, product_key FROM first
+UNION ALL
+SELECT product_id, (SELECT coalesce(max(product_key), 0) FROM first) + row_number() OVER (ORDER BY product_id)
+FROM fresh
+"""
+
+_HIST_TRACKED = "first_name, last_name, email, phone, city, state, country, registration_date, customer_segment"
+_HIST_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in (_HIST_TRACKED + ", source_file").split(", "))
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH ev AS (SELECT * FROM (
+    SELECT customer_id, ingested_at, {_HIST_TRACKED},
+           row_number() OVER (PARTITION BY customer_id, ingested_at ORDER BY {_HIST_DESC}) AS rn
+    FROM shop_customers WHERE customer_id IS NOT NULL) WHERE rn = 1),
+m AS (SELECT *, lag(struct_pack({_HIST_TRACKED})) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS prev FROM ev),
+k AS (SELECT * FROM m WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack({_HIST_TRACKED}))
+SELECT customer_id, {_HIST_TRACKED}, ingested_at AS __START_AT,
+       lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS __END_AT
+FROM k
+"""
+
+DIM_CUSTOMER_SQL = f"""
+SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, customer_id, first_name, last_name, email, phone,
+       city, state, country, registration_date, customer_segment
+FROM ({CUSTOMER_HISTORY_SQL}) WHERE __END_AT IS NULL
+UNION ALL
+SELECT -1, 'UNKNOWN', 'Unknown', 'Unknown', 'unknown@unknown.com', 'Unknown', 'Unknown', 'Unknown', 'Unknown', NULL, 'Unknown'
+"""
+
+DIM_PRODUCT_SQL = f"""
+SELECT CASE WHEN is_unknown = 1 THEN -1 ELSE row_number() OVER (PARTITION BY is_unknown ORDER BY product_id) END
+         AS product_key, *
+FROM ({SILVER_PRODUCTS_SQL})
+"""
+
+FACT_CUSTOMER_AS_OF_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_ts, o.net_amount, h.city, h.customer_segment
+FROM ({SILVER_ORDERS_FLAGGED_SQL}) o
+LEFT JOIN ({CUSTOMER_HISTORY_SQL}) h
+  ON o.customer_id = h.customer_id AND h.__START_AT <= o.order_ts AND (h.__END_AT IS NULL OR o.order_ts < h.__END_AT)
+"""
+
+_SCD2_T = LATEST_CUSTOMERS_SQL.replace(
+    "WHERE customer_id IS NOT NULL", "WHERE customer_id IS NOT NULL AND ingested_at < TIMESTAMPTZ '2023-02-01 00:00:00+00'")
+_SCD2_S = LATEST_CUSTOMERS_SQL.replace(
+    "WHERE customer_id IS NOT NULL", "WHERE customer_id IS NOT NULL AND ingested_at >= TIMESTAMPTZ '2023-02-01 00:00:00+00' "
+    "AND ingested_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'")
+
+SCD2_MANUAL_MERGE_SQL = f"""
+WITH t AS ({_SCD2_T}), s AS ({_SCD2_S}),
+chg AS (SELECT s.customer_id FROM s JOIN t USING (customer_id)
+        WHERE (s.first_name, s.last_name, s.city, s.email) IS DISTINCT FROM (t.first_name, t.last_name, t.city, t.email))
+SELECT customer_id, first_name, last_name, city, email, ingested_at AS valid_from,
+       CASE WHEN customer_id IN (SELECT customer_id FROM chg) THEN TIMESTAMPTZ '2024-01-01 00:00:00+00' END AS valid_to,
+       customer_id NOT IN (SELECT customer_id FROM chg) AS is_current
+FROM t
+UNION ALL
+SELECT customer_id, first_name, last_name, city, email, TIMESTAMPTZ '2024-01-01 00:00:00+00', NULL, true
+FROM s WHERE customer_id IN (SELECT customer_id FROM chg) OR customer_id NOT IN (SELECT customer_id FROM t)
+"""
+
+NEW_CUSTOMER_ANTI_JOIN_SQL = f"""
+SELECT customer_id, first_name, last_name, city, email, ingested_at FROM ({_SCD2_S})
+WHERE customer_id NOT IN (SELECT customer_id FROM ({_SCD2_T}))
+"""
+
+QUARANTINE_SPLIT_SQL = """
+SELECT order_id, quantity, unit_price, order_datetime, len(failed) > 0 AS is_quarantined, failed AS failed_rules
+FROM (SELECT *, list_filter([CASE WHEN order_id IS NULL THEN 'valid_order_id' END,
+                             CASE WHEN coalesce(quantity > 0, false) = false THEN 'valid_quantity' END,
+                             CASE WHEN coalesce(unit_price >= 0, false) = false THEN 'valid_price' END,
+                             CASE WHEN order_datetime IS NULL THEN 'valid_date' END], lambda x: x IS NOT NULL) AS failed
+      FROM shop_orders)
+"""

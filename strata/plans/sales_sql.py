@@ -43,3 +43,15 @@ SELECT count(*) AS total_trips,
        max(fare_amount) AS max_fare
 FROM taxi_trips
 """
+
+SALES_CUSTOMER_DIMENSION_SQL = """
+WITH ev AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, modified_date ORDER BY name_style DESC NULLS LAST,
+             title DESC NULLS LAST, first_name DESC NULLS LAST, middle_name DESC NULLS LAST, last_name DESC NULLS LAST,
+             suffix DESC NULLS LAST, company_name DESC NULLS LAST, sales_person DESC NULLS LAST,
+             email_address DESC NULLS LAST, phone DESC NULLS LAST, password_hash DESC NULLS LAST,
+             password_salt DESC NULLS LAST) AS rn FROM web_customers) WHERE rn = 1),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY modified_date DESC) AS r2 FROM ev)
+         WHERE r2 = 1)
+SELECT customer_id, first_name, last_name, company_name, email_address, phone FROM last
+"""

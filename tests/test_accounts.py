@@ -16,6 +16,13 @@ CASES = [
     (accounts.daily_orders_by_status, accounts_sql.DAILY_ORDERS_BY_STATUS_SQL, ["order_feed"]),
     (accounts.rule_set_enforcement, accounts_sql.RULE_SET_ENFORCEMENT_SQL, ["order_feed"]),
     (accounts.customer_orders_summary, accounts_sql.CUSTOMER_ORDERS_SUMMARY_SQL, ["order_feed", "account_changes"]),
+    (accounts.cdc_apply_deletes, accounts_sql.CDC_APPLY_DELETES_SQL, ["account_changes"]),
+    (accounts.scd2_current_rows, accounts_sql.SCD2_CURRENT_ROWS_SQL, ["account_changes"]),
+    (accounts.scd2_changed_key_history, accounts_sql.SCD2_CHANGED_KEY_HISTORY_SQL, ["account_changes"]),
+    (accounts.scd2_version_counts, accounts_sql.SCD2_VERSION_COUNTS_SQL, ["account_changes"]),
+    (accounts.modified_accounts_semi_join, accounts_sql.MODIFIED_ACCOUNTS_SEMI_JOIN_SQL, ["account_changes"]),
+    (accounts.fail_rule_gate, accounts_sql.FAIL_RULE_GATE_SQL, ["order_feed"]),
+    (accounts.merge_conditional_actions, accounts_sql.MERGE_CONDITIONAL_ACTIONS_SQL, ["account_changes"]),
 ]
 
 
