@@ -250,3 +250,56 @@ FROM (SELECT *, list_filter([CASE WHEN order_id IS NULL THEN 'valid_order_id' EN
                              CASE WHEN order_datetime IS NULL THEN 'valid_date' END], lambda x: x IS NOT NULL) AS failed
       FROM shop_orders)
 """
+
+FACT_SALES_SQL = f"""
+WITH so AS ({SILVER_ORDERS_FLAGGED_SQL}),
+ds AS ({DIM_STORE_SQL}), dc AS ({DIM_CUSTOMER_SQL}), dp AS ({DIM_PRODUCT_SQL}), dpm AS ({DIM_PAYMENT_METHOD_SQL}),
+f AS (
+  SELECT so.*, coalesce(ds.store_key, -1) AS store_key, coalesce(dc.customer_key, -1) AS customer_key,
+         coalesce(dp.product_key, -1) AS product_key, coalesce(dpm.payment_method_key, -1) AS payment_method_key,
+         so.quantity * CAST(so.unit_price AS DECIMAL(17,2))
+           - so.quantity * CAST(so.unit_price AS DECIMAL(17,2)) * so.discount_percent * 0.01 AS net_dec,
+         coalesce(CAST(dp.unit_cost AS DECIMAL(17,2)), 0) * so.quantity AS cost_dec
+  FROM so LEFT JOIN ds ON so.store_id = ds.store_id LEFT JOIN dc ON so.customer_id = dc.customer_id
+          LEFT JOIN dp ON so.product_id = dp.product_id LEFT JOIN dpm ON so.payment_method_code = dpm.payment_method_code)
+SELECT order_id, store_key, customer_key, product_key, payment_method_key, order_date_key, order_ts, quantity,
+       unit_price, discount_percent, gross_amount, discount_amount, net_amount, CAST(cost_dec AS DOUBLE) AS total_cost,
+       CAST(net_dec - cost_dec AS DOUBLE) AS profit_amount,
+       CASE WHEN net_amount > 0 THEN CAST(net_dec - cost_dec AS DOUBLE) / net_amount * 100 ELSE 0 END AS margin_percent,
+       is_return, is_future_dated, is_unknown_customer, is_unknown_product, source_system
+FROM f
+"""
+
+WARN_RULE_COUNTS_SQL = f"""
+WITH f AS ({FACT_SALES_SQL})
+SELECT * FROM (VALUES
+  ('valid_store_key', (SELECT count(*) FILTER (WHERE coalesce(store_key >= -1, false)) FROM f)),
+  ('valid_customer_key', (SELECT count(*) FILTER (WHERE coalesce(customer_key >= -1, false)) FROM f)),
+  ('valid_product_key', (SELECT count(*) FILTER (WHERE coalesce(product_key >= -1, false)) FROM f)),
+  ('valid_payment_key', (SELECT count(*) FILTER (WHERE coalesce(payment_method_key >= -1, false)) FROM f)),
+  ('valid_date_key', (SELECT count(*) FILTER (WHERE order_date_key IS NOT NULL) FROM f)),
+  ('valid_amounts', (SELECT count(*) FILTER (WHERE coalesce(gross_amount >= 0 AND net_amount >= 0, false)) FROM f)),
+  ('valid_quantity', (SELECT count(*) FILTER (WHERE coalesce(quantity <> 0, false)) FROM f))
+) AS t(rule_name, passed_records), (SELECT count(*) AS n FROM f)
+"""
+WARN_RULE_COUNTS_SQL = f"SELECT rule_name, passed_records, n - passed_records AS failed_records FROM ({WARN_RULE_COUNTS_SQL})"
+
+STAR_QUERY_NAMED_SQL = f"""
+WITH f AS ({FACT_SALES_SQL}), dc AS ({DIM_CUSTOMER_SQL}), dp AS ({DIM_PRODUCT_SQL}),
+cal AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date
+        FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d))
+SELECT f.order_id, dc.first_name || ' ' || dc.last_name AS customer_name, dp.product_name, cal.date, f.quantity,
+       f.net_amount
+FROM f LEFT JOIN dc ON f.customer_key = dc.customer_key LEFT JOIN dp ON f.product_key = dp.product_key
+       LEFT JOIN cal ON f.order_date_key = cal.date_key
+"""
+
+WRITE_ORDERS_PARTITIONED_SQL = f"""
+SELECT CAST({ORDER_TS_SQL} AS DATE) AS order_date, count(*) AS row_count FROM shop_orders GROUP BY 1
+"""
+
+EXPORT_ORDERS_FILES_SQL = """
+SELECT order_id, customer_id, order_datetime, quantity, unit_price, payment_method FROM shop_orders
+"""
+
+CLUSTER_LAYOUT_REWRITE_SQL = "SELECT * FROM shop_orders"
