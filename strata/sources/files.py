@@ -185,27 +185,44 @@ def query_csv_path(spark: SparkSession, path_glob: str, width: int) -> DataFrame
 
 # ---------------------------------------------------------------- rescue
 
+_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_FRACTIONAL = ("FLOAT", "DOUBLE")
+
+
+def _convert_sql(v: str, dtype: T.DataType) -> str:
+    """SQL converting variant ``v`` to ``dtype``: numbers (integral ones for integer
+    types) and text holding a number convert; anything else gives NULL."""
+    t = f"schema_of_variant({v})"
+    name = dtype.simpleString()
+    integral = f"({t} IN {_INTEGRAL!r} OR {t} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$')"
+    numeric = f"({t} IN {_INTEGRAL + _FRACTIONAL!r} OR {t} LIKE 'DECIMAL%')"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        ok = f"({integral} OR {t} = 'STRING')"
+    elif isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        ok = f"({numeric} OR {t} = 'STRING')"
+    else:
+        ok = "true"
+    return f"CASE WHEN {ok} THEN try_variant_get({v}, '$', '{name}') END"
+
+
 def rescue_json(lines: DataFrame, schema: T.StructType, rescued_col: str = "rescued_data",
                 line_col: str = "_line") -> DataFrame:
     """Parse JSON lines with a partial schema, rescuing what does not fit.
 
-    A declared value that converts (a JSON number, or text holding a number)
-    fills its column; otherwise the column is NULL and the field goes to the
-    rescued JSON object with its original value. JSON null is not a mismatch.
-    Undeclared fields go to the rescued object unchanged. A line that is not a
-    JSON object rescues as {"_corrupt_record": line}. No rescue gives NULL.
+    A declared value that converts (a JSON number, integral for integer
+    columns, or text holding a number) fills its column; otherwise the column
+    is NULL and the field goes to the rescued JSON object with its original
+    value. JSON null is not a mismatch. Undeclared fields go to the rescued
+    object unchanged. A line that is not a JSON object rescues as
+    {"_corrupt_record": line}. No rescue gives NULL.
     """
     m = F.from_json(F.col(line_col), T.MapType(T.StringType(), T.VariantType()))
     df = lines.withColumn("_m", m)
-    declared = {f.name: f.dataType for f in schema.fields}
-    vals = []
-    for name, dtype in declared.items():
-        v = F.col("_m").getItem(name)
-        vals.append(F.try_variant_get(v, "$", dtype.simpleString()).alias(name))
+    vals = [F.expr(_convert_sql(f"_m['{f.name}']", f.dataType)).alias(f.name) for f in schema.fields]
     keep_cond = "true"
-    for name, dtype in declared.items():
-        keep_cond = (f"CASE WHEN k = '{name}' THEN NOT is_variant_null(v) AND "
-                     f"try_variant_get(v, '$', '{dtype.simpleString()}') IS NULL ELSE {keep_cond} END")
+    for f in schema.fields:
+        keep_cond = (f"CASE WHEN k = '{f.name}' THEN NOT is_variant_null(v) AND "
+                     f"({_convert_sql('v', f.dataType)}) IS NULL ELSE {keep_cond} END")
     rescued_map = F.expr(f"map_filter(_m, (k, v) -> {keep_cond})")
     rescued = (F.when(F.col("_m").isNull(),
                       F.to_json(F.create_map(F.lit("_corrupt_record"), F.col(line_col))))
