@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import session
-from strata.operators import eventlog, keys, quality, validate
+from strata.operators import cdc, eventlog, keys, quality, validate
 from strata.plans import accounts, retail, sales
 from strata.plans.landing import BronzeTable
 from strata.plans.retail_streams import FLOWS, run_order_flows
@@ -31,8 +31,10 @@ from strata.streaming.writers import read_batches, write_batch_once
 
 def load_raw(spark: SparkSession, base_dir: str, name: str, target: str) -> DataFrame:
     """Append raw table ``name`` to a bronze folder once per new input file; return bronze."""
-    loads.copy_into(spark, target, base_dir, f"{name}.parquet",
-                    lambda todo: spark.read.parquet(*[base_dir.rstrip("/") + p for p in todo]), zone=base_dir)
+    from strata.sources.tables import table_files
+    folder, glob = table_files(spark, base_dir, name)
+    loads.copy_into(spark, target, folder, glob,
+                    lambda todo: spark.read.parquet(*[folder + p for p in todo]), zone=folder)
     return loads.read_target(spark, target)
 
 
@@ -235,4 +237,4 @@ def streaming_cdc_increments(spark: SparkSession, base_dir: str) -> DataFrame:
     for i, b in enumerate(batches):
         hist.apply(b, i)
     hist.apply(batches[1], 1)
-    return hist.current()
+    return hist.current().select(accounts.KEY, *accounts.TRACKED, cdc.START_AT, cdc.END_AT)

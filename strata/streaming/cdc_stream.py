@@ -1,11 +1,13 @@
 """Type 2 history maintained incrementally from change batches.
 
 Batches may arrive out of order: a late event can split an existing version,
-and one equal to its new predecessor opens none. Each batch is appended to a
-change log (idempotently, by batch id); the history of the keys it touches is
-re-derived from the log, and the other keys' versions are carried over. Every
-batch writes a new history version; the input and earlier versions are never
-overwritten, and replaying a batch changes nothing.
+and one equal to its new predecessor opens none. The change log and the
+history are both stored by key bucket (a hash of the key). Each batch is
+appended to the log (idempotently, by batch id); only the buckets it touches
+are re-derived from their part of the log and written as a new version of
+those buckets. A small manifest names the current version of every bucket.
+The input and earlier versions are never overwritten, and replaying a batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -13,46 +15,60 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import cdc
 from strata.sources import fs
-from strata.streaming.writers import read_batches, write_batch_once
+from strata.streaming.writers import batch_dir, write_batch_once
+
+BUCKET = "_bucket"
 
 
 class IncrementalHistory:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: str,
-                 tracked: Sequence[str], **history_options):
+                 tracked: Sequence[str], buckets: int = 16, **history_options):
         self.spark, self.root = spark, root.rstrip("/")
         self.keys, self.seq, self.tracked = list(keys), sequence_by, list(tracked)
+        self.buckets = buckets
         self.options = history_options
+        self.manifest = f"{self.root}/_manifest"
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
 
-    def _version(self, batch_id: int) -> str:
-        return f"{self.root}/history/v{batch_id:012d}"
+    def _current_paths(self) -> dict[int, str]:
+        """Latest version folder of every bucket (one manifest row per bucket and batch)."""
+        if not fs.exists(self.spark, self.manifest):
+            return {}
+        rows = (self.spark.read.parquet(self.manifest).groupBy("bucket")
+                .agg(F.max_by("path", "seq_no").alias("path")).collect())
+        return {r["bucket"]: r["path"] for r in rows}
 
-    def _latest_version(self) -> str | None:
-        if not fs.exists(self.spark, f"{self.root}/_applied"):
-            return None
-        applied = self.spark.read.parquet(f"{self.root}/_applied").orderBy("seq_no", ascending=False).first()
-        return applied["path"] if applied else None
+    def _applied(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, self.manifest) and \
+            self.spark.read.parquet(self.manifest).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        write_batch_once(changes, f"{self.root}/changes", batch_id)
-        target = self._version(batch_id)
-        if fs.exists(self.spark, target):
+        log_root = f"{self.root}/changes"
+        batch = self._bucketed(changes)
+        if not fs.exists(self.spark, batch_dir(log_root, batch_id)):
+            write_batch_once(batch.repartition(BUCKET), log_root, batch_id, partition_by=[BUCKET])
+        if self._applied(batch_id):
+            return
+        touched = sorted(r[BUCKET] for r in
+                         self.spark.read.parquet(batch_dir(log_root, batch_id)).select(BUCKET).distinct().collect())
+        if not touched:
             return
-        log = read_batches(self.spark, f"{self.root}/changes")
-        touched = changes.select(*self.keys).distinct()
-        rebuilt = cdc.scd2_history(log.join(touched, self.keys, "left_semi"), self.keys, self.seq,
-                                   self.tracked, **self.options)
-        previous = self._latest_version()
-        if previous:
-            kept = self.spark.read.parquet(previous).join(touched, self.keys, "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        rebuilt.write.mode("errorifexists").parquet(target)
-        n = 0 if not fs.exists(self.spark, f"{self.root}/_applied") else \
-            self.spark.read.parquet(f"{self.root}/_applied").count()
-        self.spark.createDataFrame([(n, batch_id, target)], "seq_no bigint, batch_id bigint, path string") \
-            .write.mode("append").parquet(f"{self.root}/_applied")
+        # only the touched buckets' folders of the log are read
+        log = self.spark.read.parquet(*[f"{log_root}/b-*/{BUCKET}={b}" for b in touched])
+        rebuilt = cdc.scd2_history(log, self.keys, self.seq, self.tracked, **self.options)
+        out = f"{self.root}/history/v{batch_id:012d}"
+        self._bucketed(rebuilt).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+        n = self.spark.read.parquet(self.manifest).count() if fs.exists(self.spark, self.manifest) else 0
+        rows = [(n + i, batch_id, b, f"{out}/{BUCKET}={b}") for i, b in enumerate(touched)]
+        self.spark.createDataFrame(rows, "seq_no bigint, batch_id bigint, bucket int, path string") \
+            .coalesce(1).write.mode("append").parquet(self.manifest)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self._latest_version())
+        paths = [p for p in self._current_paths().values() if fs.exists(self.spark, p)]
+        return self.spark.read.parquet(*paths)
