@@ -40,5 +40,22 @@ def event_from_metrics(metrics: DataFrame, job_run_id: str, event_type: str,
     )
 
 
+EVENT_LOG_DDL = """
+CREATE TABLE IF NOT EXISTS {name} (
+  event_id STRING COMMENT 'unique id of the event',
+  event_timestamp TIMESTAMP COMMENT 'when the event was recorded',
+  job_run_id STRING COMMENT 'run that produced the event',
+  event_type STRING COMMENT 'PIPELINE_VALIDATION, flow_progress, data_quality, ...',
+  status STRING COMMENT 'SUCCESS, FAILURE, COMPLETED',
+  details STRING COMMENT 'JSON details')
+USING parquet LOCATION '{location}'
+"""
+
+
+def create_table(spark, name: str, location: str) -> None:
+    """Register the event log folder as a catalog table (no-op if it exists)."""
+    spark.sql(EVENT_LOG_DDL.format(name=name, location=location))
+
+
 def append(event: DataFrame, log_path: str) -> None:
     event.select(*EVENT_COLUMNS).coalesce(1).write.mode("append").parquet(log_path)

@@ -266,3 +266,24 @@ def saved_schema(spark: SparkSession, state_dir: str, root: str, glob: str = "*.
     schema = infer_json_schema(spark, root, glob, typed)
     fs.write_text(spark, path, schema.json())
     return schema
+
+
+# ---------------------------------------------------------------- any format
+
+def read_files(spark: SparkSession, path: str | Sequence[str], fmt: str, schema: T.StructType | str | None = None,
+               stream: bool = False, zone: str | None = None, **options) -> DataFrame:
+    """One reader for csv, json, parquet, orc, text or binaryFile, batch or stream.
+
+    ``options`` go to the reader as given (``header``, ``pathGlobFilter``,
+    ``recursiveFileLookup``, ``mode``...). Streams need a schema. With
+    ``zone`` the zone-relative file path and modification time are added.
+    """
+    session.prepare(spark)
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    for k, v in options.items():
+        reader = reader.option(k, str(v).lower() if isinstance(v, bool) else v)
+    df = reader.load(path) if isinstance(path, str) or stream else reader.load(list(path))
+    return with_lineage(df, zone) if zone else df

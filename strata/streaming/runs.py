@@ -26,6 +26,19 @@ def to_parquet(df: DataFrame, target: str, checkpoint: str, max_wait_s: int = DE
     return await_done(q, max_wait_s)
 
 
+def start_continuous(df: DataFrame, target: str, checkpoint: str, every: str = "10 seconds",
+                     fmt: str = "parquet") -> StreamingQuery:
+    """Append a stream to ``target`` polling at a fixed interval until ``stop()`` is called."""
+    return (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).start(target))
+
+
+def to_memory(df: DataFrame, name: str, output_mode: str = "append") -> list[dict]:
+    """Drain a stream into the in-memory table ``name`` for inspection (small results only)."""
+    q = df.writeStream.format("memory").queryName(name).outputMode(output_mode).trigger(availableNow=True).start()
+    return await_done(q)
+
+
 def foreach_batch(df: DataFrame, fn, checkpoint: str, output_mode: str = "append",
                   max_wait_s: int = DEFAULT_TIMEOUT_S) -> list[dict]:
     """Hand every micro-batch to ``fn(batch_df, batch_id)`` in one available-now run."""

@@ -129,3 +129,25 @@ def test_new_fields_fail_before_writing(spark, tmp_path):
                            zone=zone)
     rows = sorted((r.id, r.extra) for r in read_batches(spark, str(tmp_path / "t2")).collect())
     assert rows == [(1, None), (2, "true")]
+
+
+def test_read_files_any_format(spark, tmp_path):
+    zone = str(tmp_path)
+    put(zone, "/t/a.txt", ["one", "two"])
+    spark.createDataFrame([(1, "x")], "id int, v string").write.orc(f"{zone}/orc")
+    assert files.read_files(spark, f"{zone}/t", "text").count() == 2
+    assert files.read_files(spark, f"{zone}/orc", "orc").first().v == "x"
+    rows = files.read_files(spark, f"{zone}/t", "text", zone=zone, pathGlobFilter="*.txt").collect()
+    assert {r.source_file_path for r in rows} == {"/t/a.txt"}
+
+
+def test_event_log_table(spark, tmp_path):
+    from strata.operators import eventlog
+    from strata.operators.validate import validate_tables
+    log = str(tmp_path / "log")
+    results = validate_tables(spark, {"missing": str(tmp_path / "nothing")})
+    eventlog.append(eventlog.event_from_metrics(results, "run-1", "PIPELINE_VALIDATION", status_col="status"), log)
+    eventlog.create_table(spark, "strata_test_event_log", log)
+    row = spark.sql("SELECT event_type, status FROM strata_test_event_log").first()
+    assert (row.event_type, row.status) == ("PIPELINE_VALIDATION", "FAILURE")
+    spark.sql("DROP TABLE strata_test_event_log")
