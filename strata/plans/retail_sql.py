@@ -303,3 +303,28 @@ SELECT order_id, customer_id, order_datetime, quantity, unit_price, payment_meth
 """
 
 CLUSTER_LAYOUT_REWRITE_SQL = "SELECT * FROM shop_orders"
+
+ORDER_WINDOW_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(ingested_at) / 30) * 30) AS window_start,
+       to_timestamp(floor(epoch(ingested_at) / 30) * 30 + 30) AS window_end, customer_id, count(*) AS order_count
+FROM shop_orders GROUP BY ALL
+"""
+
+ORDER_ENRICHMENT_STREAM_SQL = f"""
+SELECT o.order_id, o.customer_id, o.product_id, o.quantity, o.unit_price, o.total_amount, o.ingested_at,
+       c.first_name, c.last_name, c.city, c.customer_segment
+FROM shop_orders o LEFT JOIN ({SILVER_CUSTOMERS_CLEAN_SQL}) c ON o.customer_id = c.customer_id
+"""
+
+RULE_METRICS_PER_RUN_SQL = """
+WITH r AS (SELECT CASE WHEN ingested_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 1 ELSE 2 END AS run, * FROM shop_orders),
+c AS (
+  SELECT run, 'valid_order_id' AS rule_name, count(*) FILTER (WHERE order_id IS NOT NULL) AS p, count(*) AS n FROM r GROUP BY run
+  UNION ALL SELECT run, 'valid_customer', count(*) FILTER (WHERE customer_id IS NOT NULL), count(*) FROM r GROUP BY run
+  UNION ALL SELECT run, 'valid_product', count(*) FILTER (WHERE product_id IS NOT NULL), count(*) FROM r GROUP BY run
+  UNION ALL SELECT run, 'valid_quantity', count(*) FILTER (WHERE quantity IS NOT NULL AND quantity <> 0), count(*) FROM r GROUP BY run
+  UNION ALL SELECT run, 'valid_unit_price', count(*) FILTER (WHERE unit_price IS NOT NULL AND unit_price >= 0), count(*) FROM r GROUP BY run)
+SELECT CAST(run AS INTEGER) AS run, rule_name, p AS passed_records, n - p AS failed_records FROM c
+"""
+
+LATEST_ORDERS_TOP_K_TIMES_SQL = "SELECT ingested_at FROM shop_orders ORDER BY ingested_at DESC LIMIT 5"

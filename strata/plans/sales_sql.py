@@ -55,3 +55,7 @@ last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id OR
          WHERE r2 = 1)
 SELECT customer_id, first_name, last_name, company_name, email_address, phone FROM last
 """
+
+SILVER_HEADER_DETAIL_SQL = """
+SELECT sales_order_id, customer_id, total_due, order_date, status FROM order_headers WHERE total_due > 0
+"""
