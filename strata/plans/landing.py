@@ -262,9 +262,11 @@ def ingest_orders_logged(spark: SparkSession, zone: str, target: str, checkpoint
     writer = IdempotentWriter(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()   # read the files once for both uses
         paths = sorted(r["_path"] for r in batch.select("_path").distinct().collect())
         seen[batch_id] = ",".join(paths)
         writer(ingest.parsed_with_lineage(batch, ORDER_FILE_SCHEMA), batch_id)
+        batch.unpersist()
 
     progress = runs.foreach_batch(ingest.order_lines(spark, orders_dir(zone), max_files=max_files, zone=zone),
                                   handle, f"{checkpoint}/stream")

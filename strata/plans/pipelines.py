@@ -116,10 +116,12 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
     silver_dir = f"{root}/silver/orders_flagged"
 
     def silver_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()   # read once for the rule counts and the write
         counts = quality.rule_counts(batch, retail.ORDER_DROP_RULES)
         eventlog.append(eventlog.event_from_metrics(counts, f"silver_orders:{batch_id}", "data_quality",
                                                     "COMPLETED"), f"{root}/event_log")
         write_batch_once(retail.flagged_orders(batch, as_of), silver_dir, batch_id)
+        batch.unpersist()
 
     runs.foreach_batch(raw_view, silver_batch, f"{root}/_state/silver_orders")
     silver = read_batches(spark, silver_dir)
@@ -138,6 +140,7 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
     fact_dir = f"{root}/gold/fact_sales"
 
     def fact_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()   # read once for the fail check and the fact
         quality.check_fail_rules(batch, retail.FACT_FAIL_RULES)
         dims = {n: latest(spark, root, f"gold/{n}") for n in ("dim_store", "dim_customer", "dim_product",
                                                                 "dim_payment_method")}
@@ -148,6 +151,7 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
                                                     "COMPLETED"), f"{root}/event_log")
         write_batch_once(fact, fact_dir, batch_id)
         fact.unpersist()
+        batch.unpersist()
 
     silver_schema = silver.schema
     runs.foreach_batch(spark.readStream.schema(silver_schema).option("recursiveFileLookup", "true")
