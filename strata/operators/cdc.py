@@ -67,6 +67,8 @@ def scd1_state(changes: DataFrame, keys: Sequence[str], sequence_by: str, column
 
 
 DEFAULT_CHUNK = 86_400_000_000  # one day, in the sequence's natural unit for timestamps (microseconds)
+HOT_KEY_EVENTS = 1_000_000      # a key with more events than this is split into sequence chunks
+MAX_HOT_KEYS = 10_000           # at most this many keys are split (the rest stay whole, still exact)
 
 
 def _chunk(seq: Column, dtype, width: int) -> Column:
@@ -83,7 +85,8 @@ def _chunk(seq: Column, dtype, width: int) -> Column:
 
 def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str],
                  tiebreak: Sequence[str] | None = None, delete_when: Column | None = None,
-                 start_col: str = START_AT, end_col: str = END_AT, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+                 start_col: str = START_AT, end_col: str = END_AT, chunk_width: int = DEFAULT_CHUNK,
+                 hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
     """Type 2 history with half-open validity [start, end); the open version has a NULL end.
 
     Per key and sequence value one event survives (a delete wins, then the
@@ -92,18 +95,24 @@ def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, trac
     after a delete always does. A version ends at the next surviving event.
     Deletes close the current version and form no rows.
 
-    Skew: events are windowed per (key, sequence chunk), so a key with a huge
-    share of the feed spreads over many tasks. The first event of a chunk takes
-    its predecessor from the last event of the key's previous chunk, and the
-    last surviving event takes its end from the next chunk's first survivor;
-    both come from small per-chunk tables (one row per key and chunk).
+    Skew: events are windowed per (key, sequence chunk). Keys with more than
+    ``hot_key_events`` events (the largest ``MAX_HOT_KEYS`` of them, a bounded
+    broadcast) are split into chunks of ``chunk_width``; other keys are one
+    chunk. A hot key therefore spreads over many tasks: the first event of a
+    chunk takes its predecessor from the last event of the key's previous
+    chunk, and the last survivor takes its end from the next chunk's first
+    survivor, both from per-chunk tables of the hot keys only.
     """
     tb = list(tiebreak) if tiebreak is not None else list(tracked)
     extra = [c for c in tb if c not in tracked and c not in keys and c != sequence_by]
     ev = changes.select(*keys, sequence_by, *tracked, *extra, _flag(delete_when).alias("_del"))
     ev = latest_by(ev, list(keys) + [sequence_by], ["_del"], tb)
     seq = F.col(sequence_by)
-    ev = ev.withColumn("_chunk", _chunk(seq, changes.schema[sequence_by].dataType, chunk_width))
+    hot = (ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_events)
+           .orderBy(F.desc("_n")).limit(MAX_HOT_KEYS).select(*keys, F.lit(True).alias("_hot")))
+    ev = ev.join(F.broadcast(hot), list(keys), "left")
+    ev = ev.withColumn("_chunk", F.when(F.col("_hot"), _chunk(seq, changes.schema[sequence_by].dataType,
+                                                               chunk_width)).otherwise(F.lit(0)))
     part = list(keys) + ["_chunk"]
     w_in = Window.partitionBy(*part).orderBy(sequence_by)
     w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
@@ -111,7 +120,7 @@ def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, trac
     event = F.struct(F.col("_del").alias("d"), cur.alias("t"))
 
     # predecessor: inside the chunk, else the previous chunk's last event
-    last_of_chunk = ev.groupBy(*part).agg(F.max_by(event, seq).alias("_last"))
+    last_of_chunk = ev.where(F.col("_hot")).groupBy(*part).agg(F.max_by(event, seq).alias("_last"))
     prev_chunk = last_of_chunk.select(*part, F.lag("_last", 1).over(w_chunks).alias("_prev_chunk"))
     ev = (ev.withColumn("_prev_in", F.lag(event, 1).over(w_in))
             .withColumn("_first", F.row_number().over(w_in) == 1)
@@ -120,10 +129,10 @@ def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, trac
     ev = ev.withColumn("_prev", prev)
     keep = (F.col("_del") | F.col("_prev").isNull() | F.col("_prev.d")
             | ~cur.eqNullSafe(F.col("_prev.t")))
-    kept = ev.where(keep).select(*keys, "_chunk", sequence_by, *tracked, "_del")
+    kept = ev.where(keep).select(*keys, "_chunk", "_hot", sequence_by, *tracked, "_del")
 
     # successor among survivors: inside the chunk, else the next chunk's first survivor
-    first_of_chunk = kept.groupBy(*part).agg(F.min(seq).alias("_first_seq"))
+    first_of_chunk = kept.where(F.col("_hot")).groupBy(*part).agg(F.min(seq).alias("_first_seq"))
     next_chunk = first_of_chunk.select(*part, F.lead("_first_seq", 1).over(w_chunks).alias("_next_chunk"))
     versions = (kept.withColumn("_next_in", F.lead(seq, 1).over(w_in))
                 .join(next_chunk, part, "left")

@@ -114,7 +114,8 @@ def test_scd2_matches_replay_on_random_feeds(spark, seed, chunk_minutes):
     events = [(rnd.randint(1, 6), rnd.randint(0, 12), rnd.choice(["a", "b", None]), rnd.choice([1, 2, None]),
                rnd.choice([None, None, None, "DELETE"])) for _ in range(120)]
     got = cdc.scd2_history(feed(spark, events).repartition(4), ["k"], "seq", ["a", "b"],
-                           delete_when=F.col("op") == "DELETE", chunk_width=chunk_minutes * 60_000_000)
+                           delete_when=F.col("op") == "DELETE", chunk_width=chunk_minutes * 60_000_000,
+                           hot_key_events=0 if chunk_minutes < 1440 else 10**6)
     assert hist_rows(got) == replay_scd2(events)
     starts = {}
     for k, _, _, s, e in hist_rows(got):
