@@ -13,6 +13,7 @@ from strata.plans import retail
 from strata.plans.landing import BronzeTable
 from strata.sources.tables import read_table, stream_table, table_path
 from strata.streaming import flows, runs, windows
+from strata.streaming.writers import read_batches, write_batch_once
 
 BRONZE_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "store_id", "order_datetime", "quantity",
                         "unit_price", "discount_percent", "total_amount", "payment_method", "source_system",
@@ -111,13 +112,26 @@ def order_enrichment(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "first_name", "last_name", "city", "customer_segment")
 
 
+def enrich_each_batch(orders: DataFrame, load_customers, target: str, checkpoint: str) -> list[dict]:
+    """Join every micro-batch of orders with the customer table as it is at that
+    batch (``load_customers()`` is called per batch) and append it idempotently.
+
+    Each micro-batch is an ordinary batch query, so adaptive execution picks a
+    broadcast when the customer table is small and splits a hot customer's
+    orders over several tasks otherwise.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(order_enrichment(batch, load_customers()), target, batch_id)
+    return runs.foreach_batch(orders, handle, checkpoint)
+
+
 def order_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streamed orders left-joined to the current silver customers, appended to a table."""
     work = session.workspace(spark, "enrichment")
-    customers = retail.clean_customers(read_table(spark, base_dir, "shop_customers"))
-    enriched = order_enrichment(stream_table(spark, base_dir, "shop_orders"), customers)
-    runs.to_parquet(enriched, f"{work}/orders_enriched", f"{work}/_state")
-    return spark.read.parquet(f"{work}/orders_enriched")
+    enrich_each_batch(stream_table(spark, base_dir, "shop_orders"),
+                      lambda: retail.clean_customers(read_table(spark, base_dir, "shop_customers")),
+                      f"{work}/orders_enriched", f"{work}/_state")
+    return read_batches(spark, f"{work}/orders_enriched")
 
 
 def validate_and_audit(spark: SparkSession, base_dir: str,
