@@ -83,10 +83,24 @@ def _chunk(seq: Column, dtype, width: int) -> Column:
     return F.floor(base / F.lit(width))
 
 
+def hot_keys(changes: DataFrame, keys: Sequence[str], hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame | None:
+    """Keys with more than ``hot_key_events`` change rows (at most MAX_HOT_KEYS of
+    the largest), or None when there are none. One partially aggregated count;
+    the result is bounded and small enough to broadcast."""
+    counts = (changes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > hot_key_events).orderBy(F.desc("_n")).limit(MAX_HOT_KEYS))
+    rows = counts.select(*keys).collect()
+    if not rows:
+        return None
+    schema = changes.select(*keys).schema
+    return changes.sparkSession.createDataFrame([tuple(r) for r in rows], schema) \
+                  .withColumn("_hot", F.lit(True))
+
+
 def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str],
                  tiebreak: Sequence[str] | None = None, delete_when: Column | None = None,
                  start_col: str = START_AT, end_col: str = END_AT, chunk_width: int = DEFAULT_CHUNK,
-                 hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
+                 hot_key_events: int | None = HOT_KEY_EVENTS) -> DataFrame:
     """Type 2 history with half-open validity [start, end); the open version has a NULL end.
 
     Per key and sequence value one event survives (a delete wins, then the
@@ -95,29 +109,38 @@ def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, trac
     after a delete always does. A version ends at the next surviving event.
     Deletes close the current version and form no rows.
 
-    Skew: events are windowed per (key, sequence chunk). Keys with more than
-    ``hot_key_events`` events (the largest ``MAX_HOT_KEYS`` of them, a bounded
-    broadcast) are split into chunks of ``chunk_width``; other keys are one
-    chunk. A hot key therefore spreads over many tasks: the first event of a
-    chunk takes its predecessor from the last event of the key's previous
-    chunk, and the last survivor takes its end from the next chunk's first
-    survivor, both from per-chunk tables of the hot keys only.
+    Skew: keys with more than ``hot_key_events`` change rows are found first
+    (``hot_keys``). Without any, events are windowed per key. With some, the hot
+    keys' events are windowed per (key, sequence chunk of ``chunk_width``) so a
+    hot key spreads over many tasks; the first event of a chunk takes its
+    predecessor from the last event of the key's previous chunk, and the last
+    survivor takes its end from the next chunk's first survivor, both from
+    per-chunk tables of the hot keys only. ``hot_key_events=None`` skips the check.
     """
     tb = list(tiebreak) if tiebreak is not None else list(tracked)
     extra = [c for c in tb if c not in tracked and c not in keys and c != sequence_by]
+    hot = hot_keys(changes, keys, hot_key_events) if hot_key_events is not None else None
     ev = changes.select(*keys, sequence_by, *tracked, *extra, _flag(delete_when).alias("_del"))
     ev = latest_by(ev, list(keys) + [sequence_by], ["_del"], tb)
     seq = F.col(sequence_by)
-    hot = (ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_events)
-           .orderBy(F.desc("_n")).limit(MAX_HOT_KEYS).select(*keys, F.lit(True).alias("_hot")))
+    cur = F.struct(*[F.col(c) for c in tracked])
+    event = F.struct(F.col("_del").alias("d"), cur.alias("t"))
+
+    if hot is None:
+        w = Window.partitionBy(*keys).orderBy(sequence_by)
+        ev = ev.withColumn("_prev", F.lag(event, 1).over(w))
+        keep = (F.col("_del") | F.col("_prev").isNull() | F.col("_prev.d")
+                | ~cur.eqNullSafe(F.col("_prev.t")))
+        kept = ev.where(keep).drop("_prev")
+        versions = kept.withColumn(end_col, F.lead(seq, 1).over(w)).where(~F.col("_del"))
+        return versions.select(*keys, *tracked, seq.alias(start_col), end_col)
+
     ev = ev.join(F.broadcast(hot), list(keys), "left")
     ev = ev.withColumn("_chunk", F.when(F.col("_hot"), _chunk(seq, changes.schema[sequence_by].dataType,
                                                                chunk_width)).otherwise(F.lit(0)))
     part = list(keys) + ["_chunk"]
     w_in = Window.partitionBy(*part).orderBy(sequence_by)
     w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    cur = F.struct(*[F.col(c) for c in tracked])
-    event = F.struct(F.col("_del").alias("d"), cur.alias("t"))
 
     # predecessor: inside the chunk, else the previous chunk's last event
     last_of_chunk = ev.where(F.col("_hot")).groupBy(*part).agg(F.max_by(event, seq).alias("_last"))
