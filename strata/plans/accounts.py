@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata import session
 from strata.functions import money
 from strata.operators import cdc, quality
 from strata.operators.merge import WhenMatched, WhenNotMatched, merge

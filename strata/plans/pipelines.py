@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import session
-from strata.operators import cdc, eventlog, keys, quality, validate
+from strata.operators import cdc, eventlog, quality, validate
 from strata.plans import accounts, retail, sales
 from strata.plans.landing import BronzeTable
 from strata.plans.retail_streams import FLOWS, run_order_flows
