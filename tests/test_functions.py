@@ -48,6 +48,7 @@ def test_calendar_parts(spark):
 
 
 def test_masks_keep_nulls(spark):
+    # made-up name, phone and email
     df = spark.createDataFrame([("Ann", "+00 123 4567", "a@x.test"), (None, None, None), ("Bo", "12", "b")],
                                "name string, phone string, email string")
     out = privacy.mask(df, {"name": "redact", "phone": "last4", "email": "hash"}).collect()

@@ -24,6 +24,7 @@ def test_upsert_updates_and_inserts(spark):
 
 
 def test_merge_rejects_duplicate_source_keys(spark):
+    # made-up rows: two source rows for one key
     target = spark.createDataFrame([("C1", "Ann", "Oslo", "a@x")], CUST)
     source = spark.createDataFrame([("C1", "A", "X", "1"), ("C1", "B", "Y", "2")], CUST)
     with pytest.raises(m.DuplicateSourceRows):
@@ -42,6 +43,7 @@ def test_first_matching_clause_wins_and_null_keys_never_match(spark):
 
 
 def test_scd2_merge_closes_and_opens(spark):
+    # made-up customer history and changes
     eff = dt.datetime(2024, 6, 1)
     t0 = dt.datetime(2024, 1, 1)
     hist = spark.createDataFrame([(c, n, city, e, t0, None, True) for c, n, city, e in

@@ -45,6 +45,7 @@ def test_json_lines_modes(spark, tmp_path):
 
 def test_csv_binds_by_header_name(spark, tmp_path):
     zone = str(tmp_path)
+    # made-up customer rows; the second file orders its columns differently
     put(zone, "/c/one.csv", ["id,name,city", '1,Ann,"Oslo, East"', "2,,Rome", ""])
     put(zone, "/c/two.csv", ["city,id,name", "Kyiv,3,Cy", "Lima,4", "Pune,5,Di,extra"])
     rows = sorted(tuple(r) for r in files.read_csv_by_header(spark, f"{zone}/c", ["id", "name", "city"], zone=zone)
