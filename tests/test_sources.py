@@ -152,3 +152,18 @@ def test_event_log_table(spark, tmp_path):
     row = spark.sql("SELECT event_type, status FROM strata_test_event_log").first()
     assert (row.event_type, row.status) == ("PIPELINE_VALIDATION", "FAILURE")
     spark.sql("DROP TABLE strata_test_event_log")
+
+
+def test_copy_into_in_capped_batches(spark, tmp_path):
+    zone, target = str(tmp_path / "zone"), str(tmp_path / "bronze")
+    for i in range(5):
+        put(zone, f"/o/f{i}.json", [f'{{"id": {i}}}'], time.time() - 100 + i)
+
+    def reader(todo):
+        return spark.read.schema(SCHEMA).json([f"{zone}{p}" for p in todo])
+
+    out = loads.copy_into(spark, target, f"{zone}/o", "*.json", reader, zone=zone, max_files=2)
+    assert out["files_loaded"] == 5
+    assert sorted(r.id for r in loads.read_target(spark, target).collect()) == [0, 1, 2, 3, 4]
+    assert loads.loaded_files(spark, target).count() == 5
+    assert len([d for d in os.listdir(target) if d.startswith("batch-")]) == 3
