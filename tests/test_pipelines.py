@@ -54,3 +54,17 @@ def test_append_flows_and_backfill_once(spark, sf01):
     counts = {r.source_system: r.row_count for r in retail_streams.historical_backfill_once(spark, sf01).collect()}
     want = dict(duckdb_rows("SELECT source_system, count(*) FROM shop_orders GROUP BY 1", sf01, ["shop_orders"]))
     assert counts == want
+
+
+def test_full_refresh_reruns_backfill_once(spark, sf01):
+    from strata.plans.landing import BronzeTable
+    from strata.streaming import flows
+    table = BronzeTable(spark, session.workspace(spark, "flows_refresh"))
+    retail_streams.run_order_flows(spark, sf01, table)
+    table.full_refresh()
+    retail_streams.run_order_flows(spark, sf01, table)
+    retail_streams.run_order_flows(spark, sf01, table)
+    counts = {r.source_system: r["count"] for r in
+              flows.read_flows(spark, table.data(), retail_streams.FLOWS).groupBy("source_system").count().collect()}
+    want = dict(duckdb_rows("SELECT source_system, count(*) FROM shop_orders GROUP BY 1", sf01, ["shop_orders"]))
+    assert counts == want
