@@ -128,7 +128,7 @@ def test_new_fields_fail_before_writing(spark, tmp_path):
     assert [r.id for r in read_batches(spark, target).collect()] == [1]
     ingest.ingest_evolving(spark, f"{zone}/in", SCHEMA, str(tmp_path / "t2"), str(tmp_path / "s2"), mode="add",
                            zone=zone)
-    rows = sorted((r.id, r.extra) for r in read_batches(spark, str(tmp_path / "t2")).collect())
+    rows = sorted((r.id, r.extra) for r in read_batches(spark, str(tmp_path / "t2"), merge_schema=True).collect())
     assert rows == [(1, None), (2, "true")]
 
 
