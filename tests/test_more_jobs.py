@@ -76,3 +76,14 @@ def test_partitioned_folder_prunes(spark, sf01, tmp_path):
     back = spark.read.parquet(out).where(F.col("order_date") == "2024-03-01")
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "order_date" in plan
+
+
+def test_csv_export_round_trip(spark, sf01, tmp_path):
+    orders = spark.read.parquet(f"{sf01}/shop_orders.parquet")
+    retail_io.export_orders(orders, str(tmp_path / "csv"), str(tmp_path / "json"))
+    schema = orders.select(*retail_io.EXPORT_COLUMNS).schema
+    back = spark.read.schema(schema).option("header", "true").csv(str(tmp_path / "csv"))
+
+    def norm(rows):
+        return as_bag([tuple(None if v == "" else v for v in r) for r in rows])
+    assert norm(back.collect()) == norm(orders.select(*retail_io.EXPORT_COLUMNS).collect())
