@@ -290,10 +290,7 @@ class BronzeTable:
         self.spark, self.root = spark, root.rstrip("/")
 
     def version(self) -> int:
-        n = 1
-        while fs.exists(self.spark, f"{self.root}/v{n + 1:06d}"):
-            n += 1
-        return n
+        return max(1, fs.highest_version(self.spark, self.root, "v"))
 
     def data(self, v: int | None = None) -> str:
         return f"{self.root}/v{(v or self.version()):06d}/data"

@@ -39,19 +39,18 @@ def load_raw(spark: SparkSession, base_dir: str, name: str, target: str) -> Data
 
 
 def publish(df: DataFrame, root: str, name: str) -> str:
-    """Write a new version of table ``name``; readers take the latest version."""
-    n = 1
-    while fs.exists(df.sparkSession, f"{root}/{name}/v{n:06d}"):
-        n += 1
+    """Write a new version of table ``name``; readers take the latest version.
+
+    Versions are kept; removing old ones is a retention job's decision.
+    """
+    n = fs.highest_version(df.sparkSession, f"{root}/{name}", "v") + 1
     path = f"{root}/{name}/v{n:06d}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    n = 0
-    while fs.exists(spark, f"{root}/{name}/v{n + 1:06d}"):
-        n += 1
+    n = fs.highest_version(spark, f"{root}/{name}", "v")
     return spark.read.parquet(f"{root}/{name}/v{n:06d}") if n else None
 
 

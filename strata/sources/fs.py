@@ -71,3 +71,22 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme included), as Spark reports file paths."""
     fs, p = _fs(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def highest_version(spark: SparkSession, path: str, prefix: str, suffix: str = "") -> int:
+    """Largest n among entries named ``<prefix><n><suffix>`` under ``path`` (0 if none)."""
+    best = 0
+    for name in child_names(spark, path):
+        if name.startswith(prefix) and name.endswith(suffix):
+            digits = name[len(prefix):len(name) - len(suffix)] if suffix else name[len(prefix):]
+            if digits.isdigit():
+                best = max(best, int(digits))
+    return best
