@@ -9,6 +9,7 @@ relative to the zone (``/landing/...``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from strata.sources import copy_into as loads
 from strata.sources import files, fs
 from strata.streaming import ingest
 
+ARCHIVE_THREADS = 16
 ORDERS_DIR = "landing/stream/orders"
 CUSTOMERS_DIR = "landing/customers"
 
@@ -134,11 +136,16 @@ def archive_processed(spark: SparkSession, zone: str, ingested: DataFrame, as_of
                                                  F.concat(F.lit(archive.rstrip("/")), F.col("path"))))
     decided = plan.collect()   # one row per ingested file: metadata, decided before anything moves
     base = zone.rstrip("/")
-    for r in decided:
+
+    def act(r) -> None:
         if r["action"] == "MOVE":
             fs.rename(spark, base + r["path"], base + r["destination"])
         elif r["action"] == "DELETE":
             fs.delete(spark, base + r["path"], recursive=False)
+
+    # file-system metadata calls, issued concurrently
+    with ThreadPoolExecutor(max_workers=ARCHIVE_THREADS) as pool:
+        list(pool.map(act, [r for r in decided if r["action"] != "KEEP"]))
     return spark.createDataFrame([(r["path"], r["action"], r["destination"]) for r in decided],
                                  "path string, action string, destination string")
 

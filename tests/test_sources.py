@@ -167,3 +167,21 @@ def test_copy_into_in_capped_batches(spark, tmp_path):
     assert sorted(r.id for r in loads.read_target(spark, target).collect()) == [0, 1, 2, 3, 4]
     assert loads.loaded_files(spark, target).count() == 5
     assert len([d for d in os.listdir(target) if d.startswith("batch-")]) == 3
+
+
+def test_archive_moves_old_files_out_of_the_source(spark, tmp_path):
+    zone = str(tmp_path / "zone")
+    old, new = time.time() - 90 * 86400, time.time() - 86400
+    put(zone, "/landing/stream/orders/old.json", ['{"SalesOrderID": 1}'], old)
+    put(zone, "/landing/stream/orders/new.json", ['{"SalesOrderID": 2}'], new)
+    target, state = str(tmp_path / "t"), str(tmp_path / "s")
+    landing.ingest_orders(spark, zone, target, state)
+    as_of = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
+    plan = {r.path: (r.action, r.destination) for r in
+            landing.archive_processed(spark, zone, spark.read.parquet(target), as_of=as_of).collect()}
+    assert plan == {"/landing/stream/orders/old.json": ("MOVE", "/archive/landing/stream/orders/old.json"),
+                    "/landing/stream/orders/new.json": ("KEEP", None)}
+    assert not os.path.exists(f"{zone}/landing/stream/orders/old.json")
+    assert os.path.exists(f"{zone}/archive/landing/stream/orders/old.json")
+    landing.ingest_orders(spark, zone, target, state)
+    assert spark.read.parquet(target).count() == 2
