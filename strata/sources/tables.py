@@ -36,3 +36,9 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
+
+
+def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
+    """Expose raw tables to SQL as temporary views named after them."""
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)

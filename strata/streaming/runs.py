@@ -49,3 +49,10 @@ def foreach_batch(df: DataFrame, fn, checkpoint: str, output_mode: str = "append
 
 def input_rows(progress: list[dict]) -> int:
     return sum(int(p.get("numInputRows") or 0) for p in progress)
+
+
+def to_console(df: DataFrame, output_mode: str = "append", rows: int = 20) -> list[dict]:
+    """Print every micro-batch of a stream (debugging, small results only)."""
+    q = (df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+         .outputMode(output_mode).trigger(availableNow=True).start())
+    return await_done(q)

@@ -19,3 +19,10 @@ def test_folder_tables_stream_and_load_once(spark, sf01, tmp_path):
     assert pipelines.load_raw(spark, base, "shop_orders", str(tmp_path / "bronze")).count() == orders.count()
     single = pipelines.load_raw(spark, sf01, "shop_orders", str(tmp_path / "bronze_single"))
     assert single.count() == orders.count()
+
+
+def test_views_for_sql(spark, sf01):
+    from strata.sources.tables import register_views
+    register_views(spark, sf01, ["order_feed", "account_changes"])
+    n = spark.sql("SELECT count(*) AS n FROM order_feed o JOIN account_changes a ON o.o_custkey = a.c_custkey").first().n
+    assert n > 0
