@@ -124,3 +124,40 @@ def test_scd2_matches_replay_on_random_feeds(spark, seed, chunk_minutes):
         spans.sort()
         for (s1, e1), (s2, _) in zip(spans, spans[1:]):
             assert e1 is not None and e1 <= s2
+
+
+def model_scd1(events, ignore_nulls):
+    """Plain statement of type 1 state: per key, events in sequence order (upserts
+    before deletes/truncates at one sequence, equal upserts by the greater values,
+    NULL lowest); the latest truncate deletes every key at its sequence."""
+    def vkey(a, b):
+        return (a is not None, a or "", b is not None, b or 0)
+    tmax = max((s for _, s, _, _, op in events if op == "TRUNCATE"), default=None)
+    out = {}
+    for k in {e[0] for e in events}:
+        mine = [e for e in events if e[0] == k and e[4] != "TRUNCATE"]
+        cut = max([s for _, s, _, _, op in mine if op == "DELETE"] + ([tmax] if tmax is not None else []), default=None)
+        ups = sorted([e for e in mine if e[4] != "DELETE" and (cut is None or e[1] > cut)],
+                     key=lambda e: (e[1], vkey(e[2], e[3])))
+        if not ups:
+            continue
+        if ignore_nulls:
+            a = next((e[2] for e in reversed(ups) if e[2] is not None), None)
+            b = next((e[3] for e in reversed(ups) if e[3] is not None), None)
+        else:
+            a, b = ups[-1][2], ups[-1][3]
+        out[k] = (k, a, b, ts(ups[-1][1]))
+    return sorted(out.values(), key=str)
+
+
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("ignore_nulls", [True, False])
+def test_scd1_state_matches_model(spark, seed, ignore_nulls):
+    rnd = random.Random(100 + seed)
+    events = [(rnd.randint(1, 8), rnd.randint(0, 15), rnd.choice(["a", "b", None]), rnd.choice([1, 2, None]),
+               rnd.choice([None, None, None, None, "DELETE", "UPSERT"])) for _ in range(150)]
+    events += [(rnd.randint(1, 8), rnd.randint(3, 9), None, None, "TRUNCATE")]
+    got = cdc.scd1_state(feed(spark, events).repartition(3), ["k"], "seq", ["a", "b"],
+                         delete_when=F.col("op") == "DELETE", truncate_when=F.col("op") == "TRUNCATE",
+                         ignore_null_updates=ignore_nulls)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == model_scd1(events, ignore_nulls)
