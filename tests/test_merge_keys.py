@@ -78,3 +78,31 @@ def test_keys_stay_stable_and_new_members_follow(spark):
     more = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), (None,)], "pid string")
     out = dict((r.pid, r.key) for r in keys.assign_keys(more, "pid", "key", existing=first).collect())
     assert out == {"b": 1, "d": 2, "a": 3, "c": 4}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_merge_matches_model(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    tkeys = rnd.sample(range(30), 15) + [None]
+    skeys = rnd.sample(range(30), 12) + [None]
+    target = [(k, rnd.choice(["a", "b"])) for k in tkeys]
+    source = [(k, rnd.choice(["a", "b", "DEL"])) for k in skeys]
+    out = m.merge(spark.createDataFrame(target, "k int, v string"), spark.createDataFrame(source, "k int, v string"),
+                  ["k"],
+                  matched=[m.WhenMatched(condition=lambda t, s: s["v"] == "DEL", delete=True),
+                           m.WhenMatched(condition=lambda t, s: t["v"] != s["v"], update={"v": lambda t, s: s["v"]})],
+                  not_matched=[m.WhenNotMatched(condition=lambda t, s: s["v"] != "DEL",
+                                                insert={"k": lambda t, s: s["k"], "v": lambda t, s: s["v"]})])
+    src = {k: v for k, v in source if k is not None}
+    want = []
+    for k, v in target:
+        if k is not None and k in src:
+            if src[k] == "DEL":
+                continue
+            want.append((k, src[k]))
+        else:
+            want.append((k, v))
+    tk = {k for k, _ in target if k is not None}
+    want += [(k, v) for k, v in source if (k is None or k not in tk) and v != "DEL"]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(want, key=str)
