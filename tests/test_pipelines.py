@@ -68,3 +68,24 @@ def test_full_refresh_reruns_backfill_once(spark, sf01):
               flows.read_flows(spark, table.data(), retail_streams.FLOWS).groupBy("source_system").count().collect()}
     want = dict(duckdb_rows("SELECT source_system, count(*) FROM shop_orders GROUP BY 1", sf01, ["shop_orders"]))
     assert counts == want
+
+
+def test_star_increments_equal_one_run_on_natural_columns(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    split = F.to_timestamp(F.lit("2025-06-01 00:00:00"))
+    names = ["shop_orders", "shop_customers", "shop_products"]
+    full, inc = str(tmp_path / "full"), str(tmp_path / "inc")
+    for n in names:
+        df = spark.read.parquet(f"{sf01}/{n}.parquet")
+        df.write.parquet(f"{full}/{n}.parquet/part=all")
+        df.where(F.col("ingested_at") < split).write.parquet(f"{inc}/{n}.parquet/part=1")
+    root = session.workspace(spark, "star_increments")
+    pipelines.retail_star(spark, inc, root)
+    for n in names:
+        spark.read.parquet(f"{sf01}/{n}.parquet").where(F.col("ingested_at") >= split) \
+             .write.parquet(f"{inc}/{n}.parquet/part=2")
+    fact_inc = pipelines.read_batches(spark, pipelines.retail_star(spark, inc, root))
+    fact_full = pipelines.read_batches(spark, pipelines.retail_star(spark, full, session.workspace(spark, "star_full")))
+    keys = ["store_key", "customer_key", "product_key", "payment_method_key", "total_cost", "profit_amount",
+            "margin_percent"]
+    assert as_bag(fact_inc.drop(*keys).collect()) == as_bag(fact_full.drop(*keys).collect())
