@@ -185,3 +185,25 @@ def test_archive_moves_old_files_out_of_the_source(spark, tmp_path):
     assert os.path.exists(f"{zone}/archive/landing/stream/orders/old.json")
     landing.ingest_orders(spark, zone, target, state)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_saved_schema_is_reused(spark, tmp_path):
+    zone, state = str(tmp_path / "zone"), str(tmp_path / "state")
+    put(zone, "/o/a.json", ['{"id": 1, "price": 2.5}', '{"id": 2, "price": null, "tag": "x"}', '[1]'])
+    first = files.saved_schema(spark, state, f"{zone}/o")
+    assert [(f.name, f.dataType.simpleString()) for f in first.fields] == [("id", "bigint"), ("price", "double"),
+                                                                            ("tag", "string")]
+    put(zone, "/o/b.json", ['{"id": "seven", "extra": true}'])
+    assert files.saved_schema(spark, state, f"{zone}/o") == first
+    untyped = files.infer_json_schema(spark, f"{zone}/o", typed=False)
+    assert {f.dataType.simpleString() for f in untyped.fields} == {"string"}
+
+
+def test_flows_append_by_name_with_subsets(spark, tmp_path):
+    from strata.streaming import flows
+    target = str(tmp_path / "t")
+    assert flows.append_once(spark.createDataFrame([(1, "a", 2.0)], "id int, v string, x double"), target, "full")
+    assert flows.append_once(spark.createDataFrame([("b", 3)], "v string, id int"), target, "subset")
+    assert not flows.append_once(spark.createDataFrame([("c", 4)], "v string, id int"), target, "subset")
+    rows = sorted(tuple(r) for r in flows.read_flows(spark, target, ["full", "subset"]).select("id", "v", "x").collect())
+    assert rows == [(1, "a", 2.0), (3, "b", None)]
