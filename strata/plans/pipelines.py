@@ -15,6 +15,9 @@ once (re-runs add nothing), and streams keep their progress under the root.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,14 @@ def load_raw(spark: SparkSession, base_dir: str, name: str, target: str) -> Data
     return loads.read_target(spark, target)
 
 
+def in_parallel(*steps: Callable[[], object]) -> list:
+    """Run independent steps at once: each submits its own Spark jobs, which the
+    scheduler runs side by side. Results come back in the order given."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def publish(df: DataFrame, root: str, name: str) -> str:
     """Write a new version of table ``name``; readers take the latest version.
 
@@ -58,16 +69,17 @@ def latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 def retail_batch(spark: SparkSession, base_dir: str, root: str) -> dict[str, str]:
     """Bronze → silver → marts, then validate every written table and audit."""
-    bronze_c = load_raw(spark, base_dir, "shop_customers", f"{root}/bronze/customers")
-    bronze_o = load_raw(spark, base_dir, "shop_orders", f"{root}/bronze/orders")
-    out = {
-        "silver_customers": publish(retail.clean_customers(bronze_c), root, "silver/customers"),
-        "silver_orders": publish(retail.cleaned_orders(bronze_o), root, "silver/orders_cleaned"),
-    }
-    silver_c, silver_o = spark.read.parquet(out["silver_customers"]), spark.read.parquet(out["silver_orders"])
-    out["customer_orders_summary"] = publish(retail.customer_summary_mart(silver_o, silver_c), root,
-                                             "gold/customer_orders_summary")
-    out["daily_orders"] = publish(retail.daily_orders_mart(silver_o), root, "gold/daily_orders")
+    bronze_c, bronze_o = in_parallel(
+        lambda: load_raw(spark, base_dir, "shop_customers", f"{root}/bronze/customers"),
+        lambda: load_raw(spark, base_dir, "shop_orders", f"{root}/bronze/orders"))
+    silver_c_path, silver_o_path = in_parallel(
+        lambda: publish(retail.clean_customers(bronze_c), root, "silver/customers"),
+        lambda: publish(retail.cleaned_orders(bronze_o), root, "silver/orders_cleaned"))
+    out = {"silver_customers": silver_c_path, "silver_orders": silver_o_path}
+    silver_c, silver_o = spark.read.parquet(silver_c_path), spark.read.parquet(silver_o_path)
+    out["customer_orders_summary"], out["daily_orders"] = in_parallel(
+        lambda: publish(retail.customer_summary_mart(silver_o, silver_c), root, "gold/customer_orders_summary"),
+        lambda: publish(retail.daily_orders_mart(silver_o), root, "gold/daily_orders"))
     results = validate.validate_tables(spark, {**out, "bronze_customers": f"{root}/bronze/customers",
                                                "bronze_orders": f"{root}/bronze/orders"})
     validate.audit(results, f"{root}/event_log", "retail_batch", fail=True)
@@ -90,14 +102,15 @@ def _dimension(spark, root, name, build, key, key_col):
 
 def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = retail.DEFAULT_AS_OF) -> str:
     """One run of the star build; returns the fact folder."""
-    bronze_c = load_raw(spark, base_dir, "shop_customers", f"{root}/bronze/customers")
-    bronze_p = load_raw(spark, base_dir, "shop_products", f"{root}/bronze/products")
     orders_table = BronzeTable(spark, f"{root}/bronze/orders")
-    run_order_flows(spark, base_dir, orders_table)
-
-    history = retail.customer_history(bronze_c)
-    hist_path = publish(history, root, "silver/customers_scd2")
-    products = spark.read.parquet(publish(retail.products_silver(bronze_p), root, "silver/products"))
+    bronze_c, bronze_p, _ = in_parallel(
+        lambda: load_raw(spark, base_dir, "shop_customers", f"{root}/bronze/customers"),
+        lambda: load_raw(spark, base_dir, "shop_products", f"{root}/bronze/products"),
+        lambda: run_order_flows(spark, base_dir, orders_table))
+    hist_path, products_path = in_parallel(
+        lambda: publish(retail.customer_history(bronze_c), root, "silver/customers_scd2"),
+        lambda: publish(retail.products_silver(bronze_p), root, "silver/products"))
+    products = spark.read.parquet(products_path)
 
     # silver orders: a stream over both bronze flows, drop rules counted per batch
     bronze_cols = flows.read_flows(spark, orders_table.data(), FLOWS).schema
@@ -126,13 +139,15 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
     silver = read_batches(spark, silver_dir)
 
     hist = spark.read.parquet(hist_path)
-    _dimension(spark, root, "dim_customer", lambda ex: retail.customer_dimension(hist, ex), "customer_id",
-               "customer_key")
-    _dimension(spark, root, "dim_product", lambda ex: retail.product_dimension(products, ex), "product_id",
-               "product_key")
-    _dimension(spark, root, "dim_store", lambda ex: retail.store_dimension(silver, ex), "store_id", "store_key")
-    _dimension(spark, root, "dim_payment_method", lambda ex: retail.payment_dimension(silver, ex),
-               "payment_method_code", "payment_method_key")
+    in_parallel(
+        lambda: _dimension(spark, root, "dim_customer", lambda ex: retail.customer_dimension(hist, ex),
+                           "customer_id", "customer_key"),
+        lambda: _dimension(spark, root, "dim_product", lambda ex: retail.product_dimension(products, ex),
+                           "product_id", "product_key"),
+        lambda: _dimension(spark, root, "dim_store", lambda ex: retail.store_dimension(silver, ex), "store_id",
+                           "store_key"),
+        lambda: _dimension(spark, root, "dim_payment_method", lambda ex: retail.payment_dimension(silver, ex),
+                           "payment_method_code", "payment_method_key"))
     if latest(spark, root, "gold/dim_date") is None:
         publish(retail.date_dimension(spark), root, "gold/dim_date")
 
@@ -172,22 +187,29 @@ def retail_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def web_sales(spark: SparkSession, base_dir: str, root: str) -> str:
     """Five feeds to bronze; SCD2 customers, SCD1 products and categories,
     checked headers, details, dimensions and the order-line fact."""
-    b = {n: load_raw(spark, base_dir, n, f"{root}/bronze/{n}")
-         for n in ("web_customers", "catalog_products", "product_categories", "order_headers", "order_details")}
+    feeds = ("web_customers", "catalog_products", "product_categories", "order_headers", "order_details")
+    b = dict(zip(feeds, in_parallel(*[(lambda n=n: load_raw(spark, base_dir, n, f"{root}/bronze/{n}"))
+                                      for n in feeds])))
     quality.check_fail_rules(b["order_headers"], sales.HEADER_RULES)
-    publish(sales.customer_history(b["web_customers"]), root, "silver/customers_scd2")
-    publish(sales.latest_state(b["catalog_products"], "product_id"), root, "silver/products")
-    publish(sales.latest_state(b["product_categories"], "product_category_id"), root, "silver/categories")
     counts = quality.rule_counts(b["order_headers"], sales.HEADER_RULES)
     eventlog.append(eventlog.event_from_metrics(counts, "web_sales", "data_quality", "COMPLETED"),
                     f"{root}/event_log")
-    headers = spark.read.parquet(publish(quality.drop_violations(b["order_headers"], sales.HEADER_RULES),
-                                         root, "silver/order_headers"))
-    details = spark.read.parquet(publish(sales.silver_details(b["order_details"]), root, "silver/order_details"))
-    publish(sales.customer_dimension(b["web_customers"]), root, "gold/dim_customer")
-    publish(sales.product_dimension(b["catalog_products"], b["product_categories"]), root, "gold/dim_product")
-    publish(sales.observed_date_dimension(headers), root, "gold/dim_date")
-    return publish(sales.sales_fact(headers, details), root, "gold/fact_sales")
+    _, _, _, headers_path, details_path = in_parallel(
+        lambda: publish(sales.customer_history(b["web_customers"]), root, "silver/customers_scd2"),
+        lambda: publish(sales.latest_state(b["catalog_products"], "product_id"), root, "silver/products"),
+        lambda: publish(sales.latest_state(b["product_categories"], "product_category_id"), root,
+                        "silver/categories"),
+        lambda: publish(quality.drop_violations(b["order_headers"], sales.HEADER_RULES), root,
+                        "silver/order_headers"),
+        lambda: publish(sales.silver_details(b["order_details"]), root, "silver/order_details"))
+    headers, details = spark.read.parquet(headers_path), spark.read.parquet(details_path)
+    *_, fact_path = in_parallel(
+        lambda: publish(sales.customer_dimension(b["web_customers"]), root, "gold/dim_customer"),
+        lambda: publish(sales.product_dimension(b["catalog_products"], b["product_categories"]), root,
+                        "gold/dim_product"),
+        lambda: publish(sales.observed_date_dimension(headers), root, "gold/dim_date"),
+        lambda: publish(sales.sales_fact(headers, details), root, "gold/fact_sales"))
+    return fact_path
 
 
 def web_sales_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,15 +220,19 @@ def web_sales_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def account_marts(spark: SparkSession, base_dir: str, root: str, cutoff: str = "1995-01-01") -> str:
     """Account CDC tables, checked orders, and marts fed by a live flow and a one-time backfill."""
-    changes = load_raw(spark, base_dir, "account_changes", f"{root}/bronze/account_changes")
-    orders = load_raw(spark, base_dir, "order_feed", f"{root}/bronze/order_feed").select(*accounts.ORDER_COLUMNS)
+    changes, orders = in_parallel(
+        lambda: load_raw(spark, base_dir, "account_changes", f"{root}/bronze/account_changes"),
+        lambda: load_raw(spark, base_dir, "order_feed", f"{root}/bronze/order_feed"))
+    orders = orders.select(*accounts.ORDER_COLUMNS)
     quality.check_fail_rules(orders, accounts.ORDER_RULES)
-    scd1 = spark.read.parquet(publish(accounts.scd1_ignore_nulls(changes), root, "silver/customers_scd1"))
-    publish(accounts.scd2_history(changes), root, "silver/customers_scd2")
     counts = quality.rule_counts(orders, accounts.ORDER_RULES)
     eventlog.append(eventlog.event_from_metrics(counts, "account_orders", "data_quality", "COMPLETED"),
                     f"{root}/event_log")
-    silver_path = publish(quality.drop_violations(orders, accounts.ORDER_RULES), root, "silver/orders_checked")
+    scd1_path, _, silver_path = in_parallel(
+        lambda: publish(accounts.scd1_ignore_nulls(changes), root, "silver/customers_scd1"),
+        lambda: publish(accounts.scd2_history(changes), root, "silver/customers_scd2"),
+        lambda: publish(quality.drop_violations(orders, accounts.ORDER_RULES), root, "silver/orders_checked"))
+    scd1 = spark.read.parquet(scd1_path)
 
     gold_orders = f"{root}/gold/orders"
     cut = F.to_date(F.lit(cutoff))
