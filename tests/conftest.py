@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 def spark():
     s = (SparkSession.builder.master("local[4]").appName("strata-tests")
          .config("spark.sql.shuffle.partitions", "8")
+         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="strata-warehouse-"))
          .config("spark.ui.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .getOrCreate())
