@@ -26,3 +26,15 @@ def test_views_for_sql(spark, sf01):
     register_views(spark, sf01, ["order_feed", "account_changes"])
     n = spark.sql("SELECT count(*) AS n FROM order_feed o JOIN account_changes a ON o.o_custkey = a.c_custkey").first().n
     assert n > 0
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, sf01, tmp_path):
+    from strata.sources.tables import stream_table
+    from strata.streaming import runs
+    q = runs.start_continuous(stream_table(spark, sf01, "taxi_trips"), str(tmp_path / "out"), str(tmp_path / "ck"),
+                              every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == spark.read.parquet(f"{sf01}/taxi_trips.parquet").count()
