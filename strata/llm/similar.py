@@ -30,8 +30,8 @@ PERCENT = 90
 FRAGMENTS = 32
 #: Frequent shingles that are looked at last when candidates are sought; the choice changes only speed.
 FREQUENT = 200_000
-#: Ids up to this number are sent to all executors to pick documents; more are joined by shuffling.
-BROADCAST_IDS = 5_000_000
+#: Tables of up to so many rows are sent to all executors; larger ones are joined by shuffling.
+BROADCAST_ROWS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -95,23 +95,34 @@ def _fits(overlap: Column, a: Column, b: Column) -> Column:
     return overlap * (100 + PERCENT) >= PERCENT * (a + b)
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """Write the rows down, and mark them for broadcasting if they are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _overlaps(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The pairs that are similar. `pairs` has the ids `a`, `b` and the set sizes `n_a`, `n_b`."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias(id_column)).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    """The pairs that are similar. `pairs` has the ids `a`, `b` and the set sizes `n_a`, `n_b`.
 
+    A fragment holds one part of the hash space, so 32 further bits tell its shingles apart: for
+    documents of 500 shingles, one overlap in half a million comes out one too large.
+    """
     def cut(texts: pa.Array) -> list[pa.Array]:
         s, counts = shingle_sets(texts)
         fragment = np.repeat(np.arange(len(counts)), counts) * FRAGMENTS + (s >> np.uint64(59)).astype(np.int64)
         by = np.bincount(fragment, minlength=len(counts) * FRAGMENTS)
-        return [lists(np.full(len(counts), FRAGMENTS), lists(by, pa.array(s.view(np.int64))))]
-
-    parts = (annotate(docs.join(ids, id_column, "left_semi"), text_column, [id_column], "fragments array<array<bigint>>", cut)
-             .select(F.col(id_column).alias("id"), F.posexplode("fragments").alias("fragment", "shingles")).where(F.size("shingles") > 0))
-    left = parts.select(F.col("id").alias("a"), "fragment", F.col("shingles").alias("left"))
-    right = parts.select(F.col("id").alias("b"), "fragment", F.col("shingles").alias("right"))
-    counted = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("left", "right"))).alias("overlap")))
+        return [lists(np.full(len(counts), FRAGMENTS), lists(by, pa.array(s.astype(np.uint32).view(np.int32))))]
+
+    def fragments(side: str, ids: DataFrame) -> DataFrame:
+        named = docs.select(F.col(id_column).alias(side), F.col(text_column).alias("text"))
+        return (annotate(named.join(ids, side, "left_semi"), "text", [side], "fragments array<array<int>>", cut)
+                .select(side, F.posexplode("fragments").alias("fragment", f"shingles_{side}")).where(F.size(f"shingles_{side}") > 0))
+
+    pairs = _small(pairs)
+    left = fragments("a", _small(pairs.select("a").distinct())).join(pairs, "a")
+    right = fragments("b", _small(pairs.select("b").distinct()))
+    counted = (left.join(right, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b")
+               .agg(F.sum(F.size(F.array_intersect("shingles_a", "shingles_b"))).alias("overlap")))
     return counted.where(_fits(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
@@ -135,20 +146,24 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     described = annotate(docs, text_column, [id_column], "n_shingles long, key_1 long, key_2 long, sizes array<int>, rare array<long>",
                          lambda texts: _describe(texts, common, rank)).withColumnRenamed(id_column, "id").checkpoint()
     same = ["n_shingles", "key_1", "key_2"]
-    first = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("same_as"))
-    sets = described.select("id", "n_shingles", "sizes", "rare").where(F.size("rare") > 0).join(first.select(F.col("same_as").alias("id")), "id", "left_semi")
+    first = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    copies = _small(described.select("id", *same).join(first, same).select("id", "same_as"))
+    sets = (described.select("id", F.col("n_shingles").alias("n"), "sizes", "rare").where(F.size("rare") > 0)
+            .join(copies.where("id != same_as"), "id", "left_anti"))
 
-    rarest = sets.select("id", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("place", "shingle"))
+    rarest = sets.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
     needed = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    shared = rarest.where(F.col("place") < needed)
+    # most shingles are in one document only
+    several = _small(rarest.where(F.col("place") < needed).groupBy("shingle").count().where("count > 1").select("shingle"))
+    shared = rarest.where(F.col("place") < needed).join(several, "shingle").checkpoint()
     # one member of each group and size band speaks for it: the one with the fewest rarer shingles
     band = F.floor(F.log("n") / float(-np.log(PERCENT / 100))).alias("band")
-    speaker = shared.groupBy("shingle", band).agg(F.min(F.struct("place", "id")).alias("speaker"), F.count("*").alias("members")).where("members > 1")
+    speaker = shared.groupBy("shingle", band).agg(F.min(F.struct("place", "id")).alias("speaker"))
     spoken = (shared.withColumn("band", band).join(speaker, ["shingle", "band"]).where("id != speaker.id")
               .select(F.greatest("id", "speaker.id").alias("a"), F.least("id", "speaker.id").alias("b")).distinct())
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sizes").alias(f"sizes_{x}"))
-    possible = (spoken.join(side("a"), "a").join(side("b"), "b").where(_fits(_room("sizes_a", "sizes_b"), F.col("n_a"), F.col("n_b")))
-                .select("a", "b", "n_a", "n_b").checkpoint())
+    side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sizes").alias(f"sizes_{x}"))
+    possible = (side("b").join(_small(side("a").join(_small(spoken), "a")), "b")
+                .where(_fits(_room("sizes_a", "sizes_b"), F.col("n_a"), F.col("n_b"))).select("a", "b", "n_a", "n_b"))
     links = _overlaps(docs, possible, id_column, text_column)
     groups = components(links)
 
@@ -157,22 +172,22 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     left = placed.join(open_, "shingle").checkpoint()
     # a document's rare shingles that no other component has can't be in an overlap
-    members = left.select("id", "component").distinct()
-    deep = rarest.join(members, "id")
+    members = _small(left.select("id", "component").distinct())
+    deep = rarest.join(members, "id").checkpoint()
     elsewhere = deep.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     matched = deep.where(F.col("place") < needed).join(elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("matched"))
-    left = left.join(matched, "id").join(sets.select("id", "sizes"), "id").withColumn("room", F.col("n") - needed + F.col("matched"))
+    left = left.join(sets.join(_small(matched), "id").select("id", "sizes", "matched"), "id").withColumn("room", F.col("n") - needed + F.col("matched"))
     x, y = left.alias("x"), left.alias("y")
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
                      & _fits(F.least("x.n", "y.n", "x.room", "y.room"), F.col("x.n"), F.col("y.n"))
                      & ((F.col("x.place") + F.col("y.place")) * (100 + PERCENT) <= (100 - PERCENT) * (F.col("x.n") + F.col("y.n")))
                      & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n")))
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct().checkpoint())
+              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct())
     more = _overlaps(docs, across, id_column, text_column)
     groups = components(groups.unionByName(more)).select(F.col("a").alias("same_as"), F.col("b").alias("linked_to"))
 
-    return (described.select("id", *same).join(first, same, "left").join(groups, "same_as", "left")
-            .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("linked_to", "same_as", "id").alias("component_id")))
+    return (described.select("id", "n_shingles").join(copies, "id", "left").withColumn("same_as", F.coalesce("same_as", "id"))
+            .join(_small(groups), "same_as", "left").select(F.col("id").alias(id_column), "n_shingles", F.coalesce("linked_to", "same_as").alias("component_id")))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
