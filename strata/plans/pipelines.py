@@ -32,12 +32,22 @@ from strata.streaming import flows, runs
 from strata.streaming.writers import read_batches, write_batch_once
 
 
-def load_raw(spark: SparkSession, base_dir: str, name: str, target: str) -> DataFrame:
-    """Append raw table ``name`` to a bronze folder once per new input file; return bronze."""
+def load_raw(spark: SparkSession, base_dir: str, name: str, target: str, rules: list | None = None) -> DataFrame:
+    """Append raw table ``name`` to a bronze folder once per new input file; return bronze.
+
+    New rows that break a fail rule of ``rules`` stop the load before anything is written, so a
+    corrected file loads later.
+    """
     from strata.sources.tables import table_files
     folder, glob = table_files(spark, base_dir, name)
-    loads.copy_into(spark, target, folder, glob,
-                    lambda todo: spark.read.parquet(*[folder + p for p in todo]), zone=folder)
+
+    def read_new(todo: list[str]) -> DataFrame:
+        rows = spark.read.parquet(*[folder + p for p in todo])
+        if rules:
+            quality.check_fail_rules(rows, rules)
+        return rows
+
+    loads.copy_into(spark, target, folder, glob, read_new, zone=folder)
     return loads.read_target(spark, target)
 
 
@@ -187,10 +197,10 @@ def retail_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def web_sales(spark: SparkSession, base_dir: str, root: str) -> str:
     """Five feeds to bronze; SCD2 customers, SCD1 products and categories,
     checked headers, details, dimensions and the order-line fact."""
-    feeds = ("web_customers", "catalog_products", "product_categories", "order_headers", "order_details")
+    checked = load_raw(spark, base_dir, "order_headers", f"{root}/bronze/order_headers", sales.HEADER_RULES)
+    feeds = ("web_customers", "catalog_products", "product_categories", "order_details")
     b = dict(zip(feeds, in_parallel(*[(lambda n=n: load_raw(spark, base_dir, n, f"{root}/bronze/{n}"))
-                                      for n in feeds])))
-    quality.check_fail_rules(b["order_headers"], sales.HEADER_RULES)
+                                      for n in feeds])), order_headers=checked)
     counts = quality.rule_counts(b["order_headers"], sales.HEADER_RULES)
     eventlog.append(eventlog.event_from_metrics(counts, "web_sales", "data_quality", "COMPLETED"),
                     f"{root}/event_log")
@@ -220,27 +230,26 @@ def web_sales_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def account_marts(spark: SparkSession, base_dir: str, root: str, cutoff: str = "1995-01-01") -> str:
     """Account CDC tables, checked orders, and marts fed by a live flow and a one-time backfill."""
-    changes, orders = in_parallel(
-        lambda: load_raw(spark, base_dir, "account_changes", f"{root}/bronze/account_changes"),
-        lambda: load_raw(spark, base_dir, "order_feed", f"{root}/bronze/order_feed"))
-    orders = orders.select(*accounts.ORDER_COLUMNS)
-    quality.check_fail_rules(orders, accounts.ORDER_RULES)
+    bronze_orders = load_raw(spark, base_dir, "order_feed", f"{root}/bronze/order_feed", accounts.ORDER_RULES)
+    changes = load_raw(spark, base_dir, "account_changes", f"{root}/bronze/account_changes")
+    orders = bronze_orders.select(*accounts.ORDER_COLUMNS)
     counts = quality.rule_counts(orders, accounts.ORDER_RULES)
     eventlog.append(eventlog.event_from_metrics(counts, "account_orders", "data_quality", "COMPLETED"),
                     f"{root}/event_log")
-    scd1_path, _, silver_path = in_parallel(
+    scd1_path, *_ = in_parallel(
         lambda: publish(accounts.scd1_ignore_nulls(changes), root, "silver/customers_scd1"),
         lambda: publish(accounts.scd2_history(changes), root, "silver/customers_scd2"),
         lambda: publish(quality.drop_violations(orders, accounts.ORDER_RULES), root, "silver/orders_checked"))
     scd1 = spark.read.parquet(scd1_path)
 
-    gold_orders = f"{root}/gold/orders"
+    # the marts' orders follow bronze, where each input file appears once, under the same rules
+    gold_orders, ordered = f"{root}/gold/orders", F.col("o_orderdate")
     cut = F.to_date(F.lit(cutoff))
-    silver = spark.read.parquet(silver_path)
-    flows.append_once(silver.where(F.col("o_orderdate") < cut), gold_orders, "backfill")
-    live = spark.readStream.schema(silver.schema).parquet(f"{root}/silver/orders_checked/*") \
-                .where(F.col("o_orderdate") >= cut)
-    flows.append_stream(live, gold_orders, "live", f"{root}/_state/gold_orders")
+    arriving = (spark.readStream.schema(bronze_orders.schema).option("recursiveFileLookup", "true")
+                .parquet(f"{root}/bronze/order_feed"))
+    flows.backfill_then_follow(bronze_orders, arriving, ordered < cut, ordered >= cut,
+                               lambda rows: quality.drop_violations(rows.select(*accounts.ORDER_COLUMNS), accounts.ORDER_RULES),
+                               gold_orders, f"{root}/_state/gold_orders")
     all_orders = flows.read_flows(spark, gold_orders, ["backfill", "live"])
     publish(accounts.customer_summary(all_orders, scd1), root, "gold/customer_orders_summary")
     return publish(accounts.daily_by_status(all_orders), root, "gold/daily_orders_by_status")

@@ -33,13 +33,11 @@ def bronze_orders(df: DataFrame) -> DataFrame:
 
 
 def run_order_flows(spark: SparkSession, base_dir: str, table: BronzeTable) -> None:
-    """One run of the bronze order job: the one-time backfill of batch-system rows
-    and the continuous flow of stream-system rows, both appending by name."""
-    target = table.data()
-    batch_rows = read_table(spark, base_dir, "shop_orders").where(F.col("source_system") == "batch")
-    flows.append_once(bronze_orders(batch_rows), target, "backfill")
-    live = stream_table(spark, base_dir, "shop_orders").where(F.col("source_system") == "stream")
-    flows.append_stream(bronze_orders(live), target, "live", table.state())
+    """One run of the bronze order job: the one-time backfill of batch-system rows and the continuous
+    flow of stream-system rows, which also takes batch-system rows that arrive later."""
+    system = F.col("source_system")
+    flows.backfill_then_follow(read_table(spark, base_dir, "shop_orders"), stream_table(spark, base_dir, "shop_orders"),
+                               system == "batch", system == "stream", bronze_orders, table.data(), table.state())
 
 
 def order_append_flows(spark: SparkSession, base_dir: str) -> DataFrame:

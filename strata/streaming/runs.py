@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_S = 1800
-
-
-def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> list[dict]:
-    """Wait for an available-now query to drain its input; return its progress reports."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
+#: Seconds between looks at a running stream, which itself keeps only its latest reports.
+POLL_S = 1
+
+
+def await_done(query: StreamingQuery) -> list[dict]:
+    """Wait until an available-now query has drained its input; return the report of every micro-batch."""
+    reports: dict[int, dict] = {}
+    finished = False
+    while not finished:
+        finished = query.awaitTermination(POLL_S)
+        for p in query.recentProgress:
+            batch = p.get("batchId")
+            if batch is not None and (batch not in reports or p.get("numInputRows")):
+                reports[batch] = p
     if query.exception() is not None:
         raise query.exception()
-    return [p for p in query.recentProgress if p.get("batchId") is not None]
+    return [reports[b] for b in sorted(reports)]
 
 
-def to_parquet(df: DataFrame, target: str, checkpoint: str, max_wait_s: int = DEFAULT_TIMEOUT_S) -> list[dict]:
+def to_parquet(df: DataFrame, target: str, checkpoint: str) -> list[dict]:
     """Append a stream to a Parquet folder (exactly-once file sink) in one available-now run."""
     q = (df.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
-    return await_done(q, max_wait_s)
+    return await_done(q)
 
 
 def start_continuous(df: DataFrame, target: str, checkpoint: str, every: str = "10 seconds",
@@ -33,26 +38,12 @@ def start_continuous(df: DataFrame, target: str, checkpoint: str, every: str = "
             .trigger(processingTime=every).start(target))
 
 
-def to_memory(df: DataFrame, name: str, output_mode: str = "append") -> list[dict]:
-    """Drain a stream into the in-memory table ``name`` for inspection (small results only)."""
-    q = df.writeStream.format("memory").queryName(name).outputMode(output_mode).trigger(availableNow=True).start()
-    return await_done(q)
-
-
-def foreach_batch(df: DataFrame, fn, checkpoint: str, output_mode: str = "append",
-                  max_wait_s: int = DEFAULT_TIMEOUT_S) -> list[dict]:
+def foreach_batch(df: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> list[dict]:
     """Hand every micro-batch to ``fn(batch_df, batch_id)`` in one available-now run."""
     q = (df.writeStream.foreachBatch(fn).outputMode(output_mode)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return await_done(q, max_wait_s)
+    return await_done(q)
 
 
 def input_rows(progress: list[dict]) -> int:
     return sum(int(p.get("numInputRows") or 0) for p in progress)
-
-
-def to_console(df: DataFrame, output_mode: str = "append", rows: int = 20) -> list[dict]:
-    """Print every micro-batch of a stream (debugging, small results only)."""
-    q = (df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
-         .outputMode(output_mode).trigger(availableNow=True).start())
-    return await_done(q)

@@ -89,3 +89,55 @@ def test_star_increments_equal_one_run_on_natural_columns(spark, sf01, tmp_path)
     keys = ["store_key", "customer_key", "product_key", "payment_method_key", "total_cost", "profit_amount",
             "margin_percent"]
     assert as_bag(fact_inc.drop(*keys).collect()) == as_bag(fact_full.drop(*keys).collect())
+
+
+def _increments(spark, sf01, tmp_path, name, early, run, read):
+    """One run over all rows, and two runs over a split input with a third that finds nothing new."""
+    rows = spark.read.parquet(f"{sf01}/{name}.parquet")
+    rows.write.parquet(f"{tmp_path}/full/{name}.parquet/part=all")
+    rows.where(early).write.parquet(f"{tmp_path}/inc/{name}.parquet/part=1")
+    full = as_bag(read(run(f"{tmp_path}/full", session.workspace(spark, "full"))).collect())
+    root = session.workspace(spark, "increments")
+    run(f"{tmp_path}/inc", root)
+    rows.where(~early).write.parquet(f"{tmp_path}/inc/{name}.parquet/part=2")
+    second = as_bag(read(run(f"{tmp_path}/inc", root)).collect())
+    return full, second, as_bag(read(run(f"{tmp_path}/inc", root)).collect())
+
+
+def test_account_marts_count_every_order_once(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    spark.read.parquet(f"{sf01}/account_changes.parquet").write.parquet(f"{tmp_path}/full/account_changes.parquet")
+    spark.read.parquet(f"{sf01}/account_changes.parquet").write.parquet(f"{tmp_path}/inc/account_changes.parquet")
+    early = F.pmod(F.xxhash64("o_orderkey"), F.lit(2)) == 0   # splits the history and the live period
+    full, second, third = _increments(spark, sf01, tmp_path, "order_feed", early,
+                                      lambda base, root: pipelines.account_marts(spark, base, root), spark.read.parquet)
+    assert full == second == third
+
+
+def test_order_flows_take_late_batch_rows(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    from strata.plans.landing import BronzeTable
+
+    def run(base, root):
+        table = BronzeTable(spark, root)
+        retail_streams.run_order_flows(spark, base, table)
+        return table.data()
+
+    early = F.col("ingested_at") < F.to_timestamp(F.lit("2024-06-01 00:00:00"))
+    read = lambda data: pipelines.flows.read_flows(spark, data, retail_streams.FLOWS).drop("part")
+    full, second, third = _increments(spark, sf01, tmp_path, "shop_orders", early, run, read)
+    assert full == second == third
+
+
+def test_failed_rule_leaves_no_bronze(spark, sf01, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+    from strata.sources import fs
+    for n in ("web_customers", "catalog_products", "product_categories", "order_details"):
+        spark.read.parquet(f"{sf01}/{n}.parquet").write.parquet(f"{tmp_path}/{n}.parquet")
+    headers = spark.read.parquet(f"{sf01}/order_headers.parquet")
+    headers.withColumn("customer_id", F.lit(None).cast("long")).write.parquet(f"{tmp_path}/order_headers.parquet")
+    root = session.workspace(spark, "failed")
+    with pytest.raises(Exception):
+        pipelines.web_sales(spark, str(tmp_path), root)
+    assert not fs.exists(spark, f"{root}/bronze")
