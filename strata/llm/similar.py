@@ -147,7 +147,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          lambda texts: _describe(texts, common, rank)).withColumnRenamed(id_column, "id").checkpoint()
     same = ["n_shingles", "key_1", "key_2"]
     first = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    copies = _small(described.select("id", *same).join(first, same).select("id", "same_as"))
+    copies = _small(described.select("id", *same).join(_small(first), same).select("id", "same_as"))
     sets = (described.select("id", F.col("n_shingles").alias("n"), "sizes", "rare").where(F.size("rare") > 0)
             .join(copies.where("id != same_as"), "id", "left_anti"))
 
