@@ -1,6 +1,6 @@
 """Exact money arithmetic.
 
-Amounts arrive as doubles with two decimals. They are converted to decimals,
+Amounts arrive as doubles. They are converted to decimals,
 combined exactly, rounded half away from zero where a job asks for it, and
 converted back to double only at the end, so results do not depend on the
 order in which a cluster adds partial sums.
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 QTY = DecimalType(19, 0)      # any bigint quantity
-PRICE = DecimalType(17, 2)    # amounts with two decimals
+PRICE = DecimalType(17, 4)    # prices and costs with up to four decimals
+ADDEND = DecimalType(28, 10)  # amounts to add up, with up to ten decimals
 PCT = DecimalType(3, 0)       # whole percent 0..100
 SUM = DecimalType(38, 2)
 
@@ -50,9 +51,9 @@ def as_double(c: Column) -> Column:
 
 
 def exact_sum(c) -> Column:
-    """Sum of two-decimal doubles as an exact decimal."""
+    """Sum of doubles as an exact decimal."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(PRICE)).cast(SUM)
+    return F.sum(col.cast(ADDEND))
 
 
 def div_round_cents(total: Column, n: Column) -> Column:

@@ -18,7 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata import session
 from strata.functions.rows import latest_by, order_struct
 
 START_AT = "__START_AT"
@@ -66,41 +68,37 @@ def scd1_state(changes: DataFrame, keys: Sequence[str], sequence_by: str, column
     return live.groupBy(*keys).agg(*aggs, F.max(seq).alias(sequence_by)).select(*keys, *columns, sequence_by)
 
 
-DEFAULT_CHUNK = 86_400_000_000  # one day, in the sequence's natural unit for timestamps (microseconds)
-HOT_KEY_EVENTS = 1_000_000      # a key with more events than this is split into sequence chunks
-MAX_HOT_KEYS = 10_000           # at most this many keys are split (the rest stay whole, still exact)
+HOT_KEY_EVENTS = 1_000_000      # a key with more events than this is cut into parts
+HOT_KEY_PARTS = 200
 
 
-def _chunk(seq: Column, dtype, width: int) -> Column:
-    """Sequence range a row belongs to; a key's events are windowed per range."""
-    from pyspark.sql import types as T
+def _ordinal(seq: Column, dtype: T.DataType) -> Column:
+    """The sequence value as a whole number, in the same order."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        base = F.unix_micros(seq.cast("timestamp"))
-    elif isinstance(dtype, T.DateType):
-        base = F.unix_date(seq) * F.lit(86_400_000_000)
-    else:
-        base = seq.cast("long")
-    return F.floor(base / F.lit(width))
-
-
-def hot_keys(changes: DataFrame, keys: Sequence[str], hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame | None:
-    """Keys with more than ``hot_key_events`` change rows (at most MAX_HOT_KEYS of
-    the largest), or None when there are none. One partially aggregated count;
-    the result is bounded and small enough to broadcast."""
-    counts = (changes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > hot_key_events).orderBy(F.desc("_n")).limit(MAX_HOT_KEYS))
-    rows = counts.select(*keys).collect()
-    if not rows:
-        return None
-    schema = changes.select(*keys).schema
-    return changes.sparkSession.createDataFrame([tuple(r) for r in rows], schema) \
-                  .withColumn("_hot", F.lit(True))
+        return F.unix_micros(seq.cast("timestamp"))
+    return F.unix_date(seq).cast("long") if isinstance(dtype, T.DateType) else F.floor(seq).cast("long")
+
+
+def hot_keys(changes: DataFrame, keys: Sequence[str], sequence_by: str, hot_key_events: int = HOT_KEY_EVENTS,
+             parts: int = HOT_KEY_PARTS) -> DataFrame:
+    """Keys with more than ``hot_key_events`` change rows, and the sequence values ``_cuts``
+    that cut each one's events into ``parts`` of about equal size.
+
+    There are at most as many such keys as ``hot_key_events`` goes into the number of rows,
+    so they are few enough to broadcast.
+    """
+    often = (changes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > hot_key_events).select(*keys))
+    cuts = F.percentile_approx(_ordinal(F.col(sequence_by), changes.schema[sequence_by].dataType),
+                               [i / parts for i in range(1, parts)])
+    session.shared_root(changes.sparkSession)
+    return changes.join(F.broadcast(often), list(keys), "left_semi").groupBy(*keys).agg(cuts.alias("_cuts")).checkpoint()
 
 
 def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str],
                  tiebreak: Sequence[str] | None = None, delete_when: Column | None = None,
-                 start_col: str = START_AT, end_col: str = END_AT, chunk_width: int = DEFAULT_CHUNK,
-                 hot_key_events: int | None = HOT_KEY_EVENTS) -> DataFrame:
+                 start_col: str = START_AT, end_col: str = END_AT,
+                 hot_key_events: int = HOT_KEY_EVENTS, hot_key_parts: int = HOT_KEY_PARTS) -> DataFrame:
     """Type 2 history with half-open validity [start, end); the open version has a NULL end.
 
     Per key and sequence value one event survives (a delete wins, then the
@@ -110,23 +108,22 @@ def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, trac
     Deletes close the current version and form no rows.
 
     Skew: keys with more than ``hot_key_events`` change rows are found first
-    (``hot_keys``). Without any, events are windowed per key. With some, the hot
-    keys' events are windowed per (key, sequence chunk of ``chunk_width``) so a
-    hot key spreads over many tasks; the first event of a chunk takes its
-    predecessor from the last event of the key's previous chunk, and the last
-    survivor takes its end from the next chunk's first survivor, both from
-    per-chunk tables of the hot keys only. ``hot_key_events=None`` skips the check.
+    (``hot_keys``), however many there are. Their events are cut into parts of
+    equal size, so a hot key spreads over many tasks even if all its events fall
+    on one day. The first event of a part takes its predecessor from the last
+    event of the part before, and the last survivor takes its end from the next
+    part's first survivor, both from small tables of the hot keys only.
     """
     tb = list(tiebreak) if tiebreak is not None else list(tracked)
     extra = [c for c in tb if c not in tracked and c not in keys and c != sequence_by]
-    hot = hot_keys(changes, keys, hot_key_events) if hot_key_events is not None else None
+    hot = hot_keys(changes, keys, sequence_by, hot_key_events, hot_key_parts)
     ev = changes.select(*keys, sequence_by, *tracked, *extra, _flag(delete_when).alias("_del"))
     ev = latest_by(ev, list(keys) + [sequence_by], ["_del"], tb)
     seq = F.col(sequence_by)
     cur = F.struct(*[F.col(c) for c in tracked])
     event = F.struct(F.col("_del").alias("d"), cur.alias("t"))
 
-    if hot is None:
+    if hot.isEmpty():
         w = Window.partitionBy(*keys).orderBy(sequence_by)
         ev = ev.withColumn("_prev", F.lag(event, 1).over(w))
         keep = (F.col("_del") | F.col("_prev").isNull() | F.col("_prev.d")
@@ -136,8 +133,9 @@ def scd2_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, trac
         return versions.select(*keys, *tracked, seq.alias(start_col), end_col)
 
     ev = ev.join(F.broadcast(hot), list(keys), "left")
-    ev = ev.withColumn("_chunk", F.when(F.col("_hot"), _chunk(seq, changes.schema[sequence_by].dataType,
-                                                               chunk_width)).otherwise(F.lit(0)))
+    at = _ordinal(seq, changes.schema[sequence_by].dataType)
+    ev = (ev.withColumn("_hot", F.col("_cuts").isNotNull())
+          .withColumn("_chunk", F.when(F.col("_hot"), F.size(F.filter("_cuts", lambda c: c < at))).otherwise(0)).drop("_cuts"))
     part = list(keys) + ["_chunk"]
     w_in = Window.partitionBy(*part).orderBy(sequence_by)
     w_chunks = Window.partitionBy(*keys).orderBy("_chunk")

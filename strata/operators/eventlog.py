@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources import fs
+
 EVENT_COLUMNS = ["event_id", "event_timestamp", "job_run_id", "event_type", "status", "details"]
 
 
@@ -57,5 +59,14 @@ def create_table(spark, name: str, location: str) -> None:
     spark.sql(EVENT_LOG_DDL.format(name=name, location=location))
 
 
+def append_once(event: DataFrame, log_path: str) -> None:
+    """Append unless the log has an event of this run and type, so that a replayed batch counts once."""
+    if fs.exists(event.sparkSession, log_path):
+        logged = event.sparkSession.read.schema("job_run_id string, event_type string").parquet(log_path)
+        event = event.join(logged, ["job_run_id", "event_type"], "left_anti")
+    if not event.isEmpty():
+        append(event, log_path)
+
+
 def append(event: DataFrame, log_path: str) -> None:
     event.select(*EVENT_COLUMNS).coalesce(1).write.mode("append").parquet(log_path)

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators import eventlog
+
 ACTIONS = ("warn", "drop", "fail")
 
 
@@ -81,9 +83,20 @@ def drop_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(cond)
 
 
-def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Check fail rules (raising before any write), then drop violating rows."""
-    check_fail_rules(df, rules)
+def enforce(df: DataFrame, rules: Sequence[Rule], event_log: str | None = None, job_run_id: str = "") -> DataFrame:
+    """Check fail rules (raising before any write), then drop violating rows.
+
+    With ``event_log`` the violations of every rule are recorded there; all are counted in one pass.
+    """
+    if not event_log:
+        check_fail_rules(df, rules)
+        return drop_violations(df, rules)
+    counts = rule_counts(df, rules).collect()   # one row per rule
+    broken = {r["rule_name"]: r["failed_records"] for r in counts if r["action"] == "fail" and r["failed_records"]}
+    if broken:
+        raise RuleViolation(broken)
+    eventlog.append(eventlog.event_from_metrics(df.sparkSession.createDataFrame(counts), job_run_id, "data_quality",
+                                                "COMPLETED"), event_log)
     return drop_violations(df, rules)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import session
 from strata.functions import money
 from strata.operators import cdc, quality
 from strata.operators.merge import WhenMatched, WhenNotMatched, merge
@@ -152,13 +153,14 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_feed").select(*ORDER_COLUMNS)
 
 
-def checked_orders(orders: DataFrame) -> DataFrame:
+def checked_orders(orders: DataFrame, event_log: str | None = None) -> DataFrame:
     """Orders after the rule set: raise on a NULL order key, drop three kinds of bad rows."""
-    return quality.enforce(orders, ORDER_RULES).select(*ORDER_COLUMNS)
+    return quality.enforce(orders, ORDER_RULES, event_log, "account_orders").select(*ORDER_COLUMNS)
 
 
-def silver_orders_checked(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checked_orders(_orders(spark, base_dir))
+def silver_orders_checked(spark: SparkSession, base_dir: str, event_log: str | None = None) -> DataFrame:
+    """Checked orders; the violations of all seven rules are recorded in ``event_log``."""
+    return checked_orders(_orders(spark, base_dir), event_log or f"{session.workspace(spark, 'account_orders')}/event_log")
 
 
 def rule_set_enforcement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,13 +168,17 @@ def rule_set_enforcement(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.rule_counts(orders, ORDER_RULES).select("rule_name", "action", "failed_records")
 
 
-def fail_rule_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count NULL order keys over every row; the gate fails the update on any."""
+def fail_rule_gate(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Append the orders to ``target`` unless an order key is NULL.
+
+    Keys are counted over every row, before any rule drops rows. A NULL key raises RuleViolation and
+    leaves the target as it was; otherwise one row tells of 0 violations.
+    """
     orders = _orders(spark, base_dir)
-    rule = [r for r in ORDER_RULES if r.action == "fail"]
-    counts = quality.rule_counts(orders, rule)
-    return counts.select(F.col("failed_records").alias("violations"),
-                         F.when(F.col("failed_records") == 0, "PASS").otherwise("FAIL").alias("outcome"))
+    violations = sum(quality.check_fail_rules(orders, ORDER_RULES).values())
+    accepted = quality.drop_violations(orders, ORDER_RULES)
+    accepted.write.mode("append").parquet(target or f"{session.workspace(spark, 'account_orders')}/orders")
+    return spark.range(1).select(F.lit(violations).cast("bigint").alias("violations"), F.lit("PASS").alias("outcome"))
 
 
 def daily_by_status(silver: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ once (re-runs add nothing), and streams keep their progress under the root.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import session
+from strata.session import in_parallel
 from strata.operators import cdc, eventlog, quality, validate
 from strata.plans import accounts, retail, sales
 from strata.plans.landing import BronzeTable
@@ -51,14 +51,6 @@ def load_raw(spark: SparkSession, base_dir: str, name: str, target: str, rules:
     return loads.read_target(spark, target)
 
 
-def in_parallel(*steps: Callable[[], object]) -> list:
-    """Run independent steps at once: each submits its own Spark jobs, which the
-    scheduler runs side by side. Results come back in the order given."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
-
-
 def publish(df: DataFrame, root: str, name: str) -> str:
     """Write a new version of table ``name``; readers take the latest version.
 
@@ -140,7 +132,7 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
     def silver_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()   # read once for the rule counts and the write
         counts = quality.rule_counts(batch, retail.ORDER_DROP_RULES)
-        eventlog.append(eventlog.event_from_metrics(counts, f"silver_orders:{batch_id}", "data_quality",
+        eventlog.append_once(eventlog.event_from_metrics(counts, f"silver_orders:{batch_id}", "data_quality",
                                                     "COMPLETED"), f"{root}/event_log")
         write_batch_once(retail.flagged_orders(batch, as_of), silver_dir, batch_id)
         batch.unpersist()
@@ -150,7 +142,7 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
 
     hist = spark.read.parquet(hist_path)
     in_parallel(
-        lambda: _dimension(spark, root, "dim_customer", lambda ex: retail.customer_dimension(hist, ex),
+        lambda: _dimension(spark, root, "dim_customer", lambda ex: retail.customer_dimension(cdc.current_versions(hist), ex),
                            "customer_id", "customer_key"),
         lambda: _dimension(spark, root, "dim_product", lambda ex: retail.product_dimension(products, ex),
                            "product_id", "product_key"),
@@ -171,7 +163,7 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
         fact = retail.sales_fact(batch, dims["dim_store"], dims["dim_customer"], dims["dim_product"],
                                  dims["dim_payment_method"]).persist()
         counts = quality.rule_counts(fact, retail.FACT_WARN_RULES)
-        eventlog.append(eventlog.event_from_metrics(counts, f"fact_sales:{batch_id}", "data_quality",
+        eventlog.append_once(eventlog.event_from_metrics(counts, f"fact_sales:{batch_id}", "data_quality",
                                                     "COMPLETED"), f"{root}/event_log")
         write_batch_once(fact, fact_dir, batch_id)
         fact.unpersist()

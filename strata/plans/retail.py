@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import session
 from strata.functions import calendar, money
 from strata.functions.rows import latest_by
 from strata.functions.timeparse import parse_ts
@@ -165,8 +166,12 @@ def flagged_orders(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def silver_orders_flagged(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return flagged_orders(_table(spark, base_dir, "shop_orders"), as_of)
+def silver_orders_flagged(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                          event_log: str | None = None) -> DataFrame:
+    """Flagged orders; how many rows each drop rule rejects is recorded in ``event_log``."""
+    orders = _table(spark, base_dir, "shop_orders")
+    quality.enforce(orders, ORDER_DROP_RULES, event_log or f"{session.workspace(spark, 'shop_orders')}/event_log", "silver_orders")
+    return flagged_orders(orders, as_of)
 
 
 def drop_rule_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,9 +247,9 @@ UNKNOWN_CUSTOMER_ROW = {"customer_key": -1, "customer_id": "UNKNOWN", "first_nam
                         "customer_segment": "Unknown"}
 
 
-def customer_dimension(history: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Current customer versions with surrogate keys, plus the unknown member -1."""
-    current = cdc.current_versions(history).select(*CUSTOMER_COLUMNS)
+def customer_dimension(current: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Current customers with surrogate keys, plus the unknown member -1."""
+    current = current.select(*CUSTOMER_COLUMNS)
     ids = keys.assign_keys(current, "customer_id", "customer_key", existing)
     dim = current.join(ids, "customer_id").select("customer_key", *CUSTOMER_COLUMNS)
     return keys.with_unknown(dim, UNKNOWN_CUSTOMER_ROW)
@@ -316,10 +321,11 @@ class StarTables:
         self.spark = spark
         self.orders = flagged_orders(_table(spark, base_dir, "shop_orders"), as_of)
         self.products = products_silver(_table(spark, base_dir, "shop_products"))
-        self.history = customer_history(_table(spark, base_dir, "shop_customers"))
+        self.customers = cdc.scd1_latest(_table(spark, base_dir, "shop_customers").where("customer_id IS NOT NULL"),
+                                         ["customer_id"], "ingested_at", CUSTOMER_COLUMNS[1:])
 
     def dim_customer(self) -> DataFrame:
-        return customer_dimension(self.history)
+        return customer_dimension(self.customers)
 
     def dim_product(self) -> DataFrame:
         return product_dimension(self.products)
@@ -330,10 +336,33 @@ class StarTables:
     def dim_payment_method(self) -> DataFrame:
         return payment_dimension(self.orders)
 
+    def build(self, folder: str | None = None) -> dict[str, DataFrame]:
+        """Write the silver orders, the dimensions and then the fact to ``folder``, and return them by name.
+
+        A NULL order id stops the build before the fact is written. The warn rules are counted
+        over the written fact and recorded in ``event_log`` beside it.
+        """
+        folder = folder or session.workspace(self.spark, "sales_star")
+
+        def saved(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            return self.spark.read.parquet(f"{folder}/{name}")
+
+        def order_dimensions() -> tuple[DataFrame, ...]:
+            self.orders = saved("silver_orders", self.orders)   # the raw orders are read once
+            quality.check_fail_rules(self.orders, FACT_FAIL_RULES)
+            return tuple(session.in_parallel(lambda: saved("dim_store", self.dim_store()),
+                                             lambda: saved("dim_payment_method", self.dim_payment_method())))
+
+        (store, payment), customer, product = session.in_parallel(
+            order_dimensions, lambda: saved("dim_customer", self.dim_customer()), lambda: saved("dim_product", self.dim_product()))
+        fact = saved("fact_sales", sales_fact(self.orders, store, customer, product, payment))
+        quality.enforce(fact, FACT_WARN_RULES, f"{folder}/event_log", "fact_sales")
+        return {"fact_sales": fact, "dim_store": store, "dim_customer": customer, "dim_product": product,
+                "dim_payment_method": payment}
+
     def fact(self) -> DataFrame:
-        quality.check_fail_rules(self.orders, FACT_FAIL_RULES)
-        return sales_fact(self.orders, self.dim_store(), self.dim_customer(), self.dim_product(),
-                          self.dim_payment_method())
+        return self.build()["fact_sales"]
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,17 +392,84 @@ def warn_rule_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_query_named(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact with customer name, product name and calendar date from the dimensions."""
-    star = StarTables(spark, base_dir)
-    fact = star.fact()
-    cust = star.dim_customer().select("customer_key", F.concat(F.col("first_name"), F.lit(" "),
+    star = StarTables(spark, base_dir).build()
+    fact = star["fact_sales"]
+    cust = star["dim_customer"].select("customer_key", F.concat(F.col("first_name"), F.lit(" "),
                                                                F.col("last_name")).alias("customer_name"))
-    prod = star.dim_product().select("product_key", "product_name")
+    prod = star["dim_product"].select("product_key", "product_name")
     cal = date_dimension(spark).select(F.col("date_key").alias("order_date_key"), "date")
     return (fact.join(cust, "customer_key", "left").join(prod, "product_key", "left")
             .join(cal, "order_date_key", "left")
             .select("order_id", "customer_name", "product_name", "date", "quantity", "net_amount"))
 
 
+def monthly_brand_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, units, net revenue, profit and margin per month and product brand."""
+    star = StarTables(spark, base_dir).build()
+    net, profit = F.col("_net"), F.col("_profit")
+    return (star["fact_sales"].join(star["dim_product"].select("product_key", "brand"), "product_key", "left")
+            .groupBy(F.trunc("order_ts", "month").alias("order_month"), "brand")
+            .agg(F.count("*").alias("sales_count"), F.sum("quantity").alias("units"),
+                 money.exact_sum("net_amount").alias("_net"), money.exact_sum("profit_amount").alias("_profit"))
+            .select("order_month", "brand", "sales_count", "units", net.cast("double").alias("net_revenue"),
+                    profit.cast("double").alias("profit"),
+                    F.when(net > 0, profit.cast("double") / net.cast("double") * 100).otherwise(F.lit(0.0)).alias("margin_percent")))
+
+
+def dim_date_calendar(spark: SparkSession, base_dir: str, first: str = "2020-01-01", last: str = "2030-12-31") -> DataFrame:
+    """Every day of the years with orders; order dates outside ``first`` to ``last`` don't count."""
+    dates = flagged_orders(_table(spark, base_dir, "shop_orders")).where(F.col("order_date").between(first, last))
+    span = dates.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b"))
+    days = span.select(F.explode(F.expr("sequence(make_date(year(a), 1, 1), make_date(year(b), 12, 31))")).alias("date"))
+    return (calendar.date_parts(days).withColumn("day_of_week", F.date_format("date", "EEE"))
+            .withColumn("is_weekend", F.col("is_weekend").cast("int")))
+
+
+def restate_orders(deliveries: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Each order's first delivery and current state, from new deliveries and the table kept so far.
+
+    Deliveries are ordered by ingested_at, then by the whole row. Taking minima and maxima makes
+    the result the same in whatever order and portions they arrive.
+    """
+    row = F.struct("ingested_at", F.struct(*deliveries.columns).alias("delivery"))
+    new = deliveries.select("order_id", row.alias("first"), row.alias("current"))
+    return ((new if kept is None else new.unionByName(kept)).groupBy("order_id")
+            .agg(F.min("first").alias("first"), F.max("current").alias("current")))
+
+
+def restated_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue per day as first reported and as it stands now, from the table of ``restate_orders``."""
+    def side(name: str) -> DataFrame:
+        return cleaned_orders(orders.select(f"{name}.delivery.*")).select(
+            "order_id", F.to_date("order_ts").alias(f"{name}_date"), F.col("net_amount").alias(f"{name}_net"))
+
+    first, current = side("first"), side("current")
+    both = first.join(current, "order_id")
+    changed = ~F.col("first_net").eqNullSafe(F.col("current_net"))
+    nothing = F.lit(None).cast("double")
+    rows = both.select(F.col("current_date").alias("order_date"), F.lit(1).alias("n"), changed.cast("int").alias("corrected"),
+                       nothing.alias("first_net"), "current_net").unionByName(
+        both.select(F.col("first_date").alias("order_date"), F.lit(0).alias("n"), F.lit(0).alias("corrected"),
+                    "first_net", nothing.alias("current_net")))
+    return rows.groupBy("order_date").agg(
+        F.sum("n").alias("order_count"), F.sum("corrected").alias("corrected_orders"),
+        F.coalesce(money.exact_sum("first_net").cast("double"), F.lit(0.0)).alias("first_revenue"),
+        F.coalesce(money.exact_sum("current_net").cast("double"), F.lit(0.0)).alias("current_revenue"))
+
+
+def order_corrections_restated(spark: SparkSession, base_dir: str, table: str | None = None,
+                               previous: str | None = None) -> DataFrame:
+    """Daily revenue restated for orders that were delivered again.
+
+    Writes one current row per order to the new folder ``table``. ``previous`` names the folder an
+    earlier run wrote; its orders are carried on, and days already reported are restated.
+    """
+    table = table or f"{session.workspace(spark, 'restated_orders')}/orders"
+    usable = _table(spark, base_dir, "shop_orders").where("order_id IS NOT NULL AND customer_id IS NOT NULL AND quantity > 0")
+    restate_orders(usable, spark.read.parquet(previous) if previous else None).write.parquet(table)
+    return restated_revenue(spark.read.parquet(table))
+
+
 def fact_customer_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each silver order with the city and segment of the customer version valid at order time.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import calendar
+from strata import session
+from strata.functions import calendar, money
 from strata.operators import cdc, quality
 from strata.sources.tables import read_table
 
@@ -22,13 +23,16 @@ DETAIL_COLUMNS = ["sales_order_id", "sales_order_detail_id", "order_qty", "produ
                   "unit_price_discount", "line_total", "modified_date"]
 
 
-def checked_headers(headers: DataFrame) -> DataFrame:
+def checked_headers(headers: DataFrame, event_log: str | None = None) -> DataFrame:
     """Headers with total_due > 0; any header without a customer fails the update first."""
-    return quality.enforce(headers, HEADER_RULES)
+    return quality.enforce(headers, HEADER_RULES, event_log, "order_headers")
 
 
-def silver_header_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    headers = checked_headers(read_table(spark, base_dir, "order_headers"))
+def silver_header_detail(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Silver headers; writes the silver ``order_details`` and an ``event_log`` with the dropped headers under ``target``."""
+    target = target or session.workspace(spark, "web_silver")
+    headers = checked_headers(read_table(spark, base_dir, "order_headers"), f"{target}/event_log")
+    silver_details(read_table(spark, base_dir, "order_details")).write.mode("overwrite").parquet(f"{target}/order_details")
     return headers.select("sales_order_id", "customer_id", "total_due", "order_date", "status",
                           F.current_timestamp().alias("processed_at"))
 
@@ -87,3 +91,25 @@ def sales_fact(headers: DataFrame, details: DataFrame) -> DataFrame:
     return lines.join(h, "sales_order_id").select(
         "sales_order_id", "sales_order_detail_id", "order_date", "customer_id", "product_id", "order_qty",
         "unit_price", "unit_price_discount", "line_total", "status")
+
+
+def category_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and exact revenue per order date and current category name; an unknown category is NULL."""
+    lines = fact.join(products.select("product_id", "category_name"), "product_id", "left")
+    per_order = (lines.groupBy(F.to_date("order_date").alias("order_date"), "category_name", "sales_order_id")
+                 .agg(F.sum("order_qty").alias("units"), money.exact_sum("line_total").alias("total")))
+    return (per_order.groupBy("order_date", "category_name")
+            .agg(F.count("*").alias("order_count"), F.sum("units").cast("bigint").alias("units_sold"),
+                 F.sum("total").cast("double").alias("revenue")))
+
+
+def daily_category_revenue(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Web-shop revenue per day and category, written to ``target``, which each run replaces.
+
+    A header without a customer fails the run before anything is written.
+    """
+    target = target or f"{session.workspace(spark, 'web_marts')}/daily_category_revenue"
+    headers = checked_headers(read_table(spark, base_dir, "order_headers"))
+    fact = sales_fact(headers, read_table(spark, base_dir, "order_details"))
+    category_revenue(fact, sales_product_dimension(spark, base_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

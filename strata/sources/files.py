@@ -8,14 +8,16 @@ lineage stays the same wherever the zone is mounted.
   corrupt-record column. Parsing inside the plan keeps counts honest (a count
   cannot skip the parse) and works the same for batch and streaming reads.
 * CSV files are bound by header name. Spark binds CSV columns by position, so
-  files are grouped by their header line and each group is read with a schema
+  files are grouped by their first line and each group is read with a schema
   in its own column order, then aligned by name.
 """
 
 from __future__ import annotations
 
+import csv
 import json
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,7 +72,8 @@ def parse_json(lines: DataFrame, schema: T.StructType, corrupt_col: str | None =
     """Parse JSON text with a fixed schema; other fields are ignored, field names match exactly."""
     full = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(F.col(line_col), full,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                          "allowNonNumericNumbers": "false"})  # the text "NaN" is no number
     out = lines.withColumn("_j", parsed)
     cols = [F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields]
     if corrupt_col:
@@ -102,37 +105,39 @@ def read_json_lines(spark: SparkSession, root: str, schema: T.StructType, glob:
 
 # ---------------------------------------------------------------- CSV by header
 
-def _csv_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(root).select("path", "modificationTime"))
+class UnboundHeader(ValueError):
+    """A CSV file's first line names none of the wanted columns."""
 
 
-def header_layouts(spark: SparkSession, root: str, glob: str, columns: Sequence[str],
+def header_layouts(spark: SparkSession, root: str, glob: str, paths: Sequence[str] | None = None,
                    zone: str | None = None) -> dict[str, list[str]]:
-    """Map each distinct header line to the files that use it.
+    """Map each distinct first line to the files that start with it.
 
-    A header is a line whose comma-separated names are exactly ``columns`` in
-    some order; the file list is metadata, one entry per file.
+    Only the first block of each file is looked at, and with ``paths`` only those
+    files. The result is metadata: one entry per file that has any text.
     """
-    want = sorted(columns)
-    lines = text_lines(spark, root, glob, zone=zone)
-    names = F.split(F.col("_line"), ",")
-    headers = (lines.where(F.array_sort(F.transform(names, lambda x: F.trim(x))) == F.array(*[F.lit(c) for c in want]))
-               .select("_line", "_path").distinct())
-    by_header: dict[str, list[str]] = {}
-    for row in headers.groupBy("_line").agg(F.collect_set("_path").alias("paths")).collect():
-        by_header[row["_line"]] = sorted(row["paths"])
-    return by_header
+    base = (zone or root).rstrip("/")
+    reader = spark.read.format("text").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    lines = reader.load(root if paths is None else [base + p for p in paths])
+    first = (lines.where((F.col("_metadata.file_block_start") == 0) & (F.length(F.trim("value")) > 0))
+             .select("value", zone_path(F.col("_metadata.file_path"), base).alias("path"), F.monotonically_increasing_id().alias("at"))
+             .groupBy("path").agg(F.min_by("value", "at").alias("header")))
+    layouts = defaultdict(list)
+    for row in first.orderBy("path").toLocalIterator():
+        layouts[row["header"]].append(row["path"])
+    return dict(layouts)
 
 
 def read_csv_by_header(spark: SparkSession, root: str, columns: Sequence[str], glob: str = "*.csv",
                        types: dict[str, T.DataType] | None = None, corrupt_col: str | None = None,
                        date_format: str = "yyyy-MM-dd", paths: Sequence[str] | None = None,
                        zone: str | None = None) -> DataFrame:
-    """CSV files with header lines, values bound by header name.
+    """CSV files whose first line is a header, values bound by header name.
 
     Columns are text unless ``types`` says otherwise; an empty field is NULL;
-    fewer fields give NULLs, extra fields are ignored. With ``corrupt_col`` a
+    fewer fields give NULLs, extra fields are ignored. A column that a header
+    lacks is NULL in that file, and further columns are ignored; a header with
+    none of ``columns`` raises UnboundHeader. With ``corrupt_col`` a
     line whose field count differs from the header, or whose typed value does
     not parse, keeps its raw text there. ``paths`` limits the read to those
     zone paths. The zone path is in column ``path``.
@@ -140,36 +145,29 @@ def read_csv_by_header(spark: SparkSession, root: str, columns: Sequence[str], g
     session.prepare(spark)
     types = types or {}
     zone = zone or root
-    layouts = header_layouts(spark, root, glob, columns, zone)
     base = zone.rstrip("/")
-    parts = []
-    for header, files in layouts.items():
-        if paths is not None:
-            files = [p for p in files if p in set(paths)]
-        if not files:
-            continue
-        order = [h.strip() for h in header.split(",")]
-        fields = [T.StructField(c, types.get(c, T.StringType())) for c in order]
+    extra = [corrupt_col] if corrupt_col else []
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in [*columns, *extra, "path"]])
+    out = spark.createDataFrame([], schema)
+    if paths is not None and not paths:
+        return out
+    for header, files in header_layouts(spark, root, glob, paths, zone).items():
+        names = [h.strip() for h in next(csv.reader([header.removeprefix("\ufeff")]))]
+        place = {c: names.index(c) for c in columns if c in names}
+        if not place:
+            raise UnboundHeader(f"{files[0]} starts with {header!r}, which names none of {list(columns)}")
+        wanted = {i: c for c, i in place.items()}
+        fields = [T.StructField(f"_{i}", types.get(wanted.get(i), T.StringType())) for i in range(len(names))]
+        reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+                  .option("dateFormat", date_format).option("enforceSchema", "true"))
         if corrupt_col:
             fields.append(T.StructField(corrupt_col, T.StringType()))
-        reader = (spark.read.schema(T.StructType(fields)).option("header", "true")
-                  .option("mode", "PERMISSIVE").option("dateFormat", date_format)
-                  .option("enforceSchema", "true"))
-        if corrupt_col:
+            # unwanted columns are parsed too, so that every field is counted
             reader = reader.option("columnNameOfCorruptRecord", corrupt_col)
-        df = reader.csv([base + p for p in files])
-        df = df.select(*[F.col(c) for c in columns], *([F.col(corrupt_col)] if corrupt_col else []),
-                       zone_path(F.col("_metadata.file_path"), zone).alias("path"))
-        parts.append(df)
-    if not parts:
-        fields = [T.StructField(c, types.get(c, T.StringType())) for c in columns]
-        if corrupt_col:
-            fields.append(T.StructField(corrupt_col, T.StringType()))
-        fields.append(T.StructField("path", T.StringType()))
-        return spark.createDataFrame([], T.StructType(fields))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        rows = reader.schema(T.StructType(fields)).csv([base + p for p in files])
+        out = out.unionByName(rows.select(
+            *[F.col(f"_{place[c]}").alias(c) if c in place else F.lit(None).cast(schema[c].dataType).alias(c) for c in columns],
+            *extra, zone_path(F.col("_metadata.file_path"), zone).alias("path")))
     return out
 
 

@@ -107,15 +107,14 @@ def replay_scd2(events):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("seed,chunk_minutes", [(0, 1440), (1, 1440), (2, 1), (3, 2), (4, 5), (5, 1)])
-def test_scd2_matches_replay_on_random_feeds(spark, seed, chunk_minutes):
-    """Small chunk widths split each key over many chunks, exercising the boundary fix-ups."""
+@pytest.mark.parametrize("seed,hot,parts", [(0, 10**6, 200), (1, 10**6, 200), (2, 0, 12), (3, 20, 5), (4, 0, 2), (5, 0, 200)])
+def test_scd2_matches_replay_on_random_feeds(spark, seed, hot, parts):
+    """With low limits keys are cut into many parts, which must join up again."""
     rnd = random.Random(seed)
     events = [(rnd.randint(1, 6), rnd.randint(0, 12), rnd.choice(["a", "b", None]), rnd.choice([1, 2, None]),
                rnd.choice([None, None, None, "DELETE"])) for _ in range(120)]
     got = cdc.scd2_history(feed(spark, events).repartition(4), ["k"], "seq", ["a", "b"],
-                           delete_when=F.col("op") == "DELETE", chunk_width=chunk_minutes * 60_000_000,
-                           hot_key_events=0 if chunk_minutes < 1440 else 10**6)
+                           delete_when=F.col("op") == "DELETE", hot_key_events=hot, hot_key_parts=parts)
     assert hist_rows(got) == replay_scd2(events)
     starts = {}
     for k, _, _, s, e in hist_rows(got):

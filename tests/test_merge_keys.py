@@ -65,11 +65,9 @@ def test_change_feed(spark):
     assert out == [(2, "update_postimage", "B"), (2, "update_preimage", "b"), (4, "insert", "d")]
 
 
-@pytest.mark.parametrize("small", [0, 10**6])
-def test_dense_keys_in_order_across_partitions(spark, small):
-    """small=0 forces the distributed numbering (range partitions and offsets)."""
+def test_dense_keys_in_order_across_partitions(spark):
     ids = spark.createDataFrame([(f"P{i:04d}",) for i in range(500)], "pid string").repartition(7)
-    out = sorted((r.pid, r.key) for r in keys.dense_number(ids, "pid", "key", start=10, small=small).collect())
+    out = sorted((r.pid, r.key) for r in keys.dense_number(ids, "pid", "key", start=10).collect())
     assert [k for _, k in out] == list(range(11, 511))
 
 

@@ -55,6 +55,28 @@ def test_csv_binds_by_header_name(spark, tmp_path):
                     ("5", "Di", "Pune", "/c/two.csv")]
 
 
+def test_csv_header_is_the_first_line_whatever_it_names(spark, tmp_path):
+    zone = str(tmp_path)
+    # made-up customer rows: a further column, a missing one, quoted names, and a data line like a header
+    put(zone, "/c/a.csv", ["id,note,name,city", "1,x,Ann,Oslo"])
+    put(zone, "/c/b.csv", ["id,name", "2,Bo"])
+    put(zone, "/c/c.csv", ['"id","name","city"', "3,Cy,Kyiv"])
+    put(zone, "/c/d.csv", ["id,name,city", "city,id,name", "4,Di,Pune"])
+    read = lambda **k: sorted(tuple(r)[:3] for r in files.read_csv_by_header(spark, f"{zone}/c", ["id", "name", "city"], zone=zone, **k).collect())
+    assert read() == [("1", "Ann", "Oslo"), ("2", "Bo", None), ("3", "Cy", "Kyiv"), ("4", "Di", "Pune"), ("city", "id", "name")]
+    assert read(paths=["/c/b.csv"]) == [("2", "Bo", None)] and read(paths=[]) == []
+    put(zone, "/c/e.csv", ["colour,size", "red,5"])
+    with pytest.raises(files.UnboundHeader):
+        read()
+
+
+def test_text_is_no_number(spark, tmp_path):
+    zone = str(tmp_path)
+    put(zone, "/in/a.json", ['{"id": 1, "price": "NaN"}'])
+    row = files.read_json_lines(spark, f"{zone}/in", SCHEMA, zone=zone).first()
+    assert row.price is None and row.corrupt_record == '{"id": 1, "price": "NaN"}'
+
+
 def test_copy_into_loads_each_path_once(spark, tmp_path):
     zone, target = str(tmp_path / "zone"), str(tmp_path / "bronze")
     put(zone, "/o/a.json", ['{"id": 1}', '{"id": 2}'])
