@@ -328,3 +328,28 @@ SELECT CAST(run AS INTEGER) AS run, rule_name, p AS passed_records, n - p AS fai
 """
 
 LATEST_ORDERS_TOP_K_TIMES_SQL = "SELECT ingested_at FROM shop_orders ORDER BY ingested_at DESC LIMIT 5"
+
+MONTHLY_BRAND_PROFIT_SQL = f"""
+SELECT date_trunc('month', f.order_ts)::DATE AS order_month, p.brand, count(*) AS sales_count,
+       sum(f.quantity)::BIGINT AS units, sum(f.net_amount::DECIMAL(28,6))::DOUBLE AS net_revenue,
+       sum(f.profit_amount::DECIMAL(28,6))::DOUBLE AS profit,
+       CASE WHEN sum(f.net_amount::DECIMAL(28,6)) > 0
+            THEN sum(f.profit_amount::DECIMAL(28,6))::DOUBLE / sum(f.net_amount::DECIMAL(28,6))::DOUBLE * 100
+            ELSE 0 END AS margin_percent
+FROM ({FACT_SALES_SQL}) f LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_key)
+GROUP BY 1, 2
+"""
+
+DIM_DATE_CALENDAR_SQL = f"""
+WITH span AS (SELECT min(order_date) AS a, max(order_date) AS b FROM ({SILVER_ORDERS_FLAGGED_SQL})
+              WHERE order_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'),
+days AS (SELECT unnest(generate_series(make_date(year(a), 1, 1)::TIMESTAMP, make_date(year(b), 12, 31)::TIMESTAMP,
+                                       INTERVAL 1 DAY))::DATE AS d FROM span)
+SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS date, year(d)::INT AS year, quarter(d)::INT AS quarter,
+       month(d)::INT AS month, day(d)::INT AS day, strftime(d, '%a') AS day_of_week,
+       (dayofweek(d) + 1)::INT AS day_of_week_num, weekofyear(d)::INT AS week_of_year,
+       strftime(d, '%B') AS month_name, (dayofweek(d) IN (0, 6))::INT AS is_weekend,
+       CASE WHEN month(d) IN (12, 1, 2) THEN 'Winter' WHEN month(d) < 6 THEN 'Spring'
+            WHEN month(d) < 9 THEN 'Summer' ELSE 'Fall' END AS season
+FROM days
+"""

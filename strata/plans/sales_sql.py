@@ -59,3 +59,10 @@ SELECT customer_id, first_name, last_name, company_name, email_address, phone FR
 SILVER_HEADER_DETAIL_SQL = """
 SELECT sales_order_id, customer_id, total_due, order_date, status FROM order_headers WHERE total_due > 0
 """
+
+DAILY_CATEGORY_REVENUE_SQL = f"""
+SELECT f.order_date::DATE AS order_date, p.category_name, count(DISTINCT f.sales_order_id) AS order_count,
+       sum(f.order_qty)::BIGINT AS units_sold, sum(f.line_total::DECIMAL(28,6))::DOUBLE AS revenue
+FROM ({WEB_SALES_FACT_SQL}) f LEFT JOIN ({SALES_PRODUCT_DIMENSION_SQL}) p USING (product_id)
+GROUP BY 1, 2
+"""
