@@ -2,7 +2,7 @@
 
 The n-gram order is cut into fragments. Two documents' overlap is counted in each fragment on its
 own and summed per pair, so even long documents travel in small parts. Before that, fragment
-sizes alone rule most pairs out.
+sizes alone rule most pairs out, and then the sizes of finer parts, more of them the longer a document.
 
 Pairs to compare come from rare shingles: two similar documents share one among the rarest tenth
 of each. Within a group that shares one, documents are first compared with a single member; only
@@ -72,8 +72,19 @@ def frequent_shingles(docs: DataFrame, text_column: str, limit: int = FREQUENT)
     return top.toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
+def _profiles(s: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> pa.ListArray:
+    """How many shingles lie in each of 2, 4, 8, ... equal parts of the hash space, four to eight a part on average.
+
+    A part of a hash space can't hold over 127 of them by any realistic chance, so a byte is enough.
+    """
+    bits = np.maximum(np.frexp(counts.astype(float))[1].astype(np.int64) - 3, 1)
+    parts = np.int64(1) << bits
+    at = (np.cumsum(parts) - parts)[owner] + (s >> (64 - bits[owner]).astype(np.uint64)).astype(np.int64)
+    return lists(parts, pa.array(np.minimum(np.bincount(at, minlength=int(parts.sum())), 127).astype(np.int8)))
+
+
 def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray) -> list[pa.Array]:
-    """Set size, a key of the whole set, sizes by fragment, and the rarest shingles that a similar set must share one of."""
+    """Set size, a key of the whole set, sizes by fragment and finer part, and the rarest shingles that a similar set must share one of."""
     s, counts = shingle_sets(texts)
     n, owner = len(counts), np.repeat(np.arange(len(counts)), counts)
     first = np.cumsum(counts) - counts
@@ -87,7 +98,8 @@ def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray) -> list[pa.
     deep = np.where(needed > 0, np.minimum(counts, needed + counts // 9 + 1), 0)
     rare = s[order][place < deep[owner]].view(np.int64)
     return [pa.array(counts), pa.array(sums[0]), pa.array(sums[1]),
-            pa.FixedSizeListArray.from_arrays(pa.array(sizes.astype(np.int32)), FRAGMENTS).cast(pa.list_(pa.int32())), lists(deep, pa.array(rare))]
+            pa.FixedSizeListArray.from_arrays(pa.array(sizes.astype(np.int32)), FRAGMENTS).cast(pa.list_(pa.int32())),
+            _profiles(s, counts, owner), lists(deep, pa.array(rare))]
 
 
 def _fits(overlap: Column, a: Column, b: Column) -> Column:
@@ -131,6 +143,21 @@ def _room(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
 
 
+def _halved(profile: Column) -> Column:
+    """The profile with each two neighbouring parts taken together."""
+    return F.transform(F.sequence(F.lit(0), (F.size(profile) / 2 - 1).cast("int")),
+                       lambda i: (profile[i * 2] + profile[i * 2 + 1]).cast("tinyint"))
+
+
+def _plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs whose profiles leave room for enough overlap. Sets of similar size differ by one halving at most."""
+    side = lambda x: profiles.select(F.col("id").alias(x), F.col("profile").alias(f"profile_{x}"))
+    a, b = F.col("profile_a"), F.col("profile_b")
+    room = (F.when(F.size(a) > F.size(b), _room(_halved(a), b)).when(F.size(a) < F.size(b), _room(a, _halved(b))).otherwise(_room(a, b)))
+    return (side("b").join(_small(side("a").join(_small(pairs), "a")), "b")
+            .where(_fits(room, F.col("n_a"), F.col("n_b"))).select("a", "b", "n_a", "n_b"))
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's id, `n_shingles`, and `component_id`, the smallest id that links lead to.
 
@@ -143,7 +170,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     common = frequent_shingles(docs, text_column)
     order = np.argsort(common)
     common, rank = common[order], order
-    described = annotate(docs, text_column, [id_column], "n_shingles long, key_1 long, key_2 long, sizes array<int>, rare array<long>",
+    described = annotate(docs, text_column, [id_column], "n_shingles long, key_1 long, key_2 long, sizes array<int>, profile array<tinyint>, rare array<long>",
                          lambda texts: _describe(texts, common, rank)).withColumnRenamed(id_column, "id").checkpoint()
     same = ["n_shingles", "key_1", "key_2"]
     first = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
@@ -164,7 +191,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sizes").alias(f"sizes_{x}"))
     possible = (side("b").join(_small(side("a").join(_small(spoken), "a")), "b")
                 .where(_fits(_room("sizes_a", "sizes_b"), F.col("n_a"), F.col("n_b"))).select("a", "b", "n_a", "n_b"))
-    links = _overlaps(docs, possible, id_column, text_column)
+    profiles = described.select("id", "profile")
+    links = _overlaps(docs, _plausible(possible, profiles), id_column, text_column)
     groups = components(links)
 
     # groups with several components left: compare across them, as far as rarer shingles leave room
@@ -183,7 +211,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                      & ((F.col("x.place") + F.col("y.place")) * (100 + PERCENT) <= (100 - PERCENT) * (F.col("x.n") + F.col("y.n")))
                      & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n")))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct())
-    more = _overlaps(docs, across, id_column, text_column)
+    more = _overlaps(docs, _plausible(across, profiles), id_column, text_column)
     groups = components(groups.unionByName(more)).select(F.col("a").alias("same_as"), F.col("b").alias("linked_to"))
 
     return (described.select("id", "n_shingles").join(copies, "id", "left").withColumn("same_as", F.coalesce("same_as", "id"))
