@@ -201,7 +201,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     left = placed.join(open_, "shingle").checkpoint()
     # a document's rare shingles that no other component has can't be in an overlap
     members = _small(left.select("id", "component").distinct())
-    deep = rarest.join(members, "id").checkpoint()
+    deep = sets.join(members, "id").select("id", "n", "component", F.posexplode("rare").alias("place", "shingle"))
     elsewhere = deep.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     matched = deep.where(F.col("place") < needed).join(elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("matched"))
     left = left.join(sets.join(_small(matched), "id").select("id", "sizes", "matched"), "id").withColumn("room", F.col("n") - needed + F.col("matched"))
