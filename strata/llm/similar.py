@@ -27,7 +27,9 @@ from strata.session import shared_root
 SHINGLE_WORDS = 3
 #: Least similarity in percent.
 PERCENT = 90
+#: Most fragments of a document, a power of two, and how many shingles one has before there are more fragments.
 FRAGMENTS = 32
+FRAGMENT_SHINGLES = 64
 #: Frequent shingles that are looked at last when candidates are sought; the choice changes only speed.
 FREQUENT = 200_000
 #: Tables of up to so many rows are sent to all executors; larger ones are joined by shuffling.
@@ -116,24 +118,27 @@ def _small(rows: DataFrame) -> DataFrame:
 def _overlaps(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The pairs that are similar. `pairs` has the ids `a`, `b` and the set sizes `n_a`, `n_b`.
 
-    A fragment holds one part of the hash space, so 32 further bits tell its shingles apart: for
-    documents of 500 shingles, one overlap in half a million comes out one too large.
+    The longer a pair's documents are, the more fragments they are cut into.
     """
     def cut(texts: pa.Array) -> list[pa.Array]:
         s, counts = shingle_sets(texts)
         fragment = np.repeat(np.arange(len(counts)), counts) * FRAGMENTS + (s >> np.uint64(59)).astype(np.int64)
         by = np.bincount(fragment, minlength=len(counts) * FRAGMENTS)
-        return [lists(np.full(len(counts), FRAGMENTS), lists(by, pa.array(s.astype(np.uint32).view(np.int32))))]
+        return [lists(np.full(len(counts), FRAGMENTS), lists(by, pa.array(s.view(np.int64))))]
 
     def fragments(side: str, ids: DataFrame) -> DataFrame:
         named = docs.select(F.col(id_column).alias(side), F.col(text_column).alias("text"))
-        return (annotate(named.join(ids, side, "left_semi"), "text", [side], "fragments array<array<int>>", cut)
-                .select(side, F.posexplode("fragments").alias("fragment", f"shingles_{side}")).where(F.size(f"shingles_{side}") > 0))
-
-    pairs = _small(pairs)
-    left = fragments("a", _small(pairs.select("a").distinct())).join(pairs, "a")
-    right = fragments("b", _small(pairs.select("b").distinct()))
-    counted = (left.join(right, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b")
+        width = (FRAGMENTS / F.col("parts")).cast("int")
+        joined = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.flatten(F.slice("fragments", i * width + 1, width)))
+        return (annotate(named.join(ids, side), "text", [side, "parts"], "fragments array<array<long>>", cut)
+                .select(side, "parts", F.posexplode(joined).alias("fragment", f"shingles_{side}")).where(F.size(f"shingles_{side}") > 0))
+
+    doublings = F.ceil(F.log2(F.greatest("n_a", "n_b") / FRAGMENT_SHINGLES))
+    parts = F.least(F.lit(FRAGMENTS), F.pow(F.lit(2), F.greatest(doublings, F.lit(0))).cast("int"))
+    pairs = _small(pairs.withColumn("parts", parts))
+    left = fragments("a", _small(pairs.select("a", "parts").distinct())).join(pairs, ["a", "parts"])
+    right = fragments("b", _small(pairs.select("b", "parts").distinct()))
+    counted = (left.join(right, ["b", "parts", "fragment"]).groupBy("a", "b", "n_a", "n_b")
                .agg(F.sum(F.size(F.array_intersect("shingles_a", "shingles_b"))).alias("overlap")))
     return counted.where(_fits(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
