@@ -4,8 +4,8 @@ The n-gram order is cut into fragments. Two documents' overlap is counted in eac
 own and summed per pair, so even long documents travel in small parts. Before that, fragment
 sizes alone rule most pairs out, and then the sizes of finer parts, more of them the longer a document.
 
-Pairs to compare come from rare shingles: two similar documents share one among the rarest tenth
-of each. Within a group that shares one, documents are first compared with a single member; only
+Pairs to compare come from rare shingles: two documents that are 90 percent similar share one among
+the rarest tenth of each. Within a group that shares one, documents are first compared with a single member; only
 those that stay unconnected are compared with each other, so large groups don't square.
 """
 
@@ -25,7 +25,7 @@ from strata.llm.shipping import ship_code
 from strata.session import shared_root
 
 SHINGLE_WORDS = 3
-#: Least similarity in percent.
+#: Least similarity in percent, unless asked otherwise.
 PERCENT = 90
 #: Most fragments of a document, a power of two, and how many shingles one has before there are more fragments.
 FRAGMENTS = 32
@@ -42,7 +42,8 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     hashed = words.hashes(w, words.NOT_SPACE)
     rolling = np.zeros(len(hashed), np.uint64)
     for k in range(size):
-        rolling[:len(hashed) - k] = words.mix(rolling[:len(hashed) - k] + hashed[k:] + np.uint64(k))
+        n = max(len(hashed) - k, 0)
+        rolling[:n] = words.mix(rolling[:n] + hashed[k:] + np.uint64(k))
     found = []
     for a, b in zip(w.first[:-1].tolist(), w.first[1:].tolist()):
         if b - a >= size:
@@ -55,7 +56,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return np.concatenate(found) if found else hashed[:0], np.array([len(s) for s in found], np.int64)
 
 
-def frequent_shingles(docs: DataFrame, text_column: str, limit: int = FREQUENT) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, text_column: str, size: int = SHINGLE_WORDS, limit: int = FREQUENT) -> np.ndarray:
     """Shingles that many documents share, the most frequent ones last."""
     ship_code(docs.sparkSession)
 
@@ -63,7 +64,7 @@ def frequent_shingles(docs: DataFrame, text_column: str, limit: int = FREQUENT)
         for batch in batches:
             texts = batch.column(0).cast(pa.string())
             for start, stop in slices(texts, 8_000_000):
-                s = np.sort(shingle_sets(texts.slice(start, stop - start))[0])
+                s = np.sort(shingle_sets(texts.slice(start, stop - start), size)[0])
                 first = np.flatnonzero(np.append(True, s[1:] != s[:-1])) if len(s) else np.zeros(0, int)
                 n = np.diff(np.append(first, len(s)))
                 often = n >= max(4, (stop - start) // 500)
@@ -85,9 +86,9 @@ def _profiles(s: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> pa.ListAr
     return lists(parts, pa.array(np.minimum(np.bincount(at, minlength=int(parts.sum())), 127).astype(np.int8)))
 
 
-def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray) -> list[pa.Array]:
+def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray, size: int, percent: int) -> list[pa.Array]:
     """Set size, a key of the whole set, sizes by fragment and finer part, and the rarest shingles that a similar set must share one of."""
-    s, counts = shingle_sets(texts)
+    s, counts = shingle_sets(texts, size)
     n, owner = len(counts), np.repeat(np.arange(len(counts)), counts)
     first = np.cumsum(counts) - counts
     sizes = np.bincount(owner * FRAGMENTS + (s >> np.uint64(59)).astype(np.int64), minlength=n * FRAGMENTS)
@@ -95,18 +96,18 @@ def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray) -> list[pa.
     at = words.find(common, s)
     order = np.argsort((owner << 32) + np.where(at >= 0, rank[at] + 1 if len(rank) else 0, 0), kind="stable")
     place = np.arange(len(s)) - first[owner]
-    needed = np.where(counts * (100 - PERCENT) >= PERCENT, counts - -(-PERCENT * counts // 100) + 1, 0)  # smaller sets have only equal ones
-    # a similar set holds any of these shingles at most one ninth of the size further back
-    deep = np.where(needed > 0, np.minimum(counts, needed + counts // 9 + 1), 0)
+    needed = np.where(counts * (100 - percent) >= percent, counts - -(-percent * counts // 100) + 1, 0)  # smaller sets have only equal ones
+    # a similar set holds any of these shingles only so much further back: at 90 percent, one ninth of the size
+    deep = np.where(needed > 0, np.minimum(counts, needed + counts * (100 - percent) // percent + 1), 0)
     rare = s[order][place < deep[owner]].view(np.int64)
     return [pa.array(counts), pa.array(sums[0]), pa.array(sums[1]),
             pa.FixedSizeListArray.from_arrays(pa.array(sizes.astype(np.int32)), FRAGMENTS).cast(pa.list_(pa.int32())),
             _profiles(s, counts, owner), lists(deep, pa.array(rare))]
 
 
-def _fits(overlap: Column, a: Column, b: Column) -> Column:
+def _fits(overlap: Column, a: Column, b: Column, percent: int) -> Column:
     """Whether so large an overlap makes two sets of sizes a and b similar."""
-    return overlap * (100 + PERCENT) >= PERCENT * (a + b)
+    return overlap * (100 + percent) >= percent * (a + b)
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -115,13 +116,13 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _overlaps(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _overlaps(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
     """The pairs that are similar. `pairs` has the ids `a`, `b` and the set sizes `n_a`, `n_b`.
 
     The longer a pair's documents are, the more fragments they are cut into.
     """
     def cut(texts: pa.Array) -> list[pa.Array]:
-        s, counts = shingle_sets(texts)
+        s, counts = shingle_sets(texts, size)
         fragment = np.repeat(np.arange(len(counts)), counts) * FRAGMENTS + (s >> np.uint64(59)).astype(np.int64)
         by = np.bincount(fragment, minlength=len(counts) * FRAGMENTS)
         return [lists(np.full(len(counts), FRAGMENTS), lists(by, pa.array(s.view(np.int64))))]
@@ -140,7 +141,7 @@ def _overlaps(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: st
     right = fragments("b", _small(pairs.select("b", "parts").distinct()))
     counted = (left.join(right, ["b", "parts", "fragment"]).groupBy("a", "b", "n_a", "n_b")
                .agg(F.sum(F.size(F.array_intersect("shingles_a", "shingles_b"))).alias("overlap")))
-    return counted.where(_fits(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b")
+    return counted.where(_fits(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def _room(a: str, b: str) -> Column:
@@ -154,29 +155,31 @@ def _halved(profile: Column) -> Column:
                        lambda i: (profile[i * 2] + profile[i * 2 + 1]).cast("tinyint"))
 
 
-def _plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose profiles leave room for enough overlap. Sets of similar size differ by one halving at most."""
     side = lambda x: profiles.select(F.col("id").alias(x), F.col("profile").alias(f"profile_{x}"))
     a, b = F.col("profile_a"), F.col("profile_b")
     room = (F.when(F.size(a) > F.size(b), _room(_halved(a), b)).when(F.size(a) < F.size(b), _room(a, _halved(b))).otherwise(_room(a, b)))
     return (side("b").join(_small(side("a").join(_small(pairs), "a")), "b")
-            .where(_fits(room, F.col("n_a"), F.col("n_b"))).select("a", "b", "n_a", "n_b"))
+            .where(_fits(room, F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b"))
 
 
-def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Each document's id, `n_shingles`, and `component_id`, the smallest id that links lead to.
 
-    Documents link when their sets of three-word shingles have a Jaccard similarity of 0.9 or more;
-    A-Z count as lower case. A text of one or two words is a single shingle. NULL and empty texts
-    have none and link with nothing. Equal texts are one set from the start, so thousands of copies
+    Documents link when their sets of shingles, `size` words each, have a Jaccard similarity of
+    `percent` (50 to 99) or more; A-Z count as lower case. A text of fewer words is a single
+    shingle. NULL and empty texts have none and link with nothing. Equal texts are one set from the start, so thousands of copies
     cost no more than one. Ids must be integers and unique. An empty table gives no rows.
     """
+    if not 50 <= percent <= 99:
+        raise ValueError(f"percent must be from 50 to 99, not {percent}")
     shared_root(docs.sparkSession)
-    common = frequent_shingles(docs, text_column)
+    common = frequent_shingles(docs, text_column, size)
     order = np.argsort(common)
     common, rank = common[order], order
     described = annotate(docs, text_column, [id_column], "n_shingles long, key_1 long, key_2 long, sizes array<int>, profile array<tinyint>, rare array<long>",
-                         lambda texts: _describe(texts, common, rank)).withColumnRenamed(id_column, "id").checkpoint()
+                         lambda texts: _describe(texts, common, rank, size, percent)).withColumnRenamed(id_column, "id").checkpoint()
     same = ["n_shingles", "key_1", "key_2"]
     first = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     copies = _small(described.select("id", *same).join(_small(first), same).select("id", "same_as"))
@@ -184,20 +187,20 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .join(copies.where("id != same_as"), "id", "left_anti"))
 
     rarest = sets.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
-    needed = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     # most shingles are in one document only
     several = _small(rarest.where(F.col("place") < needed).groupBy("shingle").count().where("count > 1").select("shingle"))
     shared = rarest.where(F.col("place") < needed).join(several, "shingle").checkpoint()
     # one member of each group and size band speaks for it: the one with the fewest rarer shingles
-    band = F.floor(F.log("n") / float(-np.log(PERCENT / 100))).alias("band")
+    band = F.floor(F.log("n") / float(-np.log(percent / 100))).alias("band")
     speaker = shared.groupBy("shingle", band).agg(F.min(F.struct("place", "id")).alias("speaker"))
     spoken = (shared.withColumn("band", band).join(speaker, ["shingle", "band"]).where("id != speaker.id")
               .select(F.greatest("id", "speaker.id").alias("a"), F.least("id", "speaker.id").alias("b")).distinct())
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sizes").alias(f"sizes_{x}"))
     possible = (side("b").join(_small(side("a").join(_small(spoken), "a")), "b")
-                .where(_fits(_room("sizes_a", "sizes_b"), F.col("n_a"), F.col("n_b"))).select("a", "b", "n_a", "n_b"))
+                .where(_fits(_room("sizes_a", "sizes_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b"))
     profiles = described.select("id", "profile")
-    links = _overlaps(docs, _plausible(possible, profiles), id_column, text_column)
+    links = _overlaps(docs, _plausible(possible, profiles, percent), id_column, text_column, size, percent)
     groups = components(links)
 
     # groups with several components left: compare across them, as far as rarer shingles leave room
@@ -212,11 +215,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     left = left.join(sets.join(_small(matched), "id").select("id", "sizes", "matched"), "id").withColumn("room", F.col("n") - needed + F.col("matched"))
     x, y = left.alias("x"), left.alias("y")
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-                     & _fits(F.least("x.n", "y.n", "x.room", "y.room"), F.col("x.n"), F.col("y.n"))
-                     & ((F.col("x.place") + F.col("y.place")) * (100 + PERCENT) <= (100 - PERCENT) * (F.col("x.n") + F.col("y.n")))
-                     & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n")))
+                     & _fits(F.least("x.n", "y.n", "x.room", "y.room"), F.col("x.n"), F.col("y.n"), percent)
+                     & ((F.col("x.place") + F.col("y.place")) * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+                     & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n"), percent))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct())
-    more = _overlaps(docs, _plausible(across, profiles), id_column, text_column)
+    more = _overlaps(docs, _plausible(across, profiles, percent), id_column, text_column, size, percent)
     groups = components(groups.unionByName(more)).select(F.col("a").alias("same_as"), F.col("b").alias("linked_to"))
 
     return (described.select("id", "n_shingles").join(copies, "id", "left").withColumn("same_as", F.coalesce("same_as", "id"))
