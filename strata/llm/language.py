@@ -23,7 +23,7 @@ from strata.session import shared_root
 
 #: Letter triples are counted in this many groups.
 GROUPS = 1 << 14
-#: Labelled documents that the text model is fitted on, at most about.
+#: Documents of each label that the text model is fitted on, at most about.
 SAMPLE_DOCS = 20_000
 #: Neighbouring triples overlap, so each one counts as this part of an observation.
 TRIPLE_WEIGHT = 0.3
@@ -34,6 +34,8 @@ PARENT_DOCS = 20.0
 #: Origins up to this number are sent to all executors; more are joined by shuffling.
 BROADCAST_ORIGINS = 200_000
 UNKNOWN = "und"
+#: Hashes of ids that decide on the sample are below this.
+PICKS = 1_000_000
 
 _LETTER = (np.arange(256) >= 0x80) | ((np.arange(256) >= 0x61) & (np.arange(256) <= 0x7A))
 _FOLD = np.where(_LETTER[LOWER], LOWER, 0x20).astype(np.uint32)
@@ -57,36 +59,42 @@ def triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit(docs: DataFrame, text_column: str = "text", label_column: str = "lang", id_column: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> TextModel:
-    """Count letter triples per language over a sample of labelled documents, picked by a hash of the id.
+    """Count letter triples per language over up to about `sample_docs` documents of each label, picked by a hash of the id.
 
-    Documents without a label or text are left out. Without any labelled document the model
-    knows no language.
+    Every label has a document in the sample, however rare it is. Documents without a label or
+    text are left out, and so are labels whose sampled texts have no letters: nothing could tell
+    them from random strings. Without any labelled document the model knows no language.
     """
     ship_code(docs.sparkSession)
     labelled = docs.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull())
-    sizes = {r[0]: r[1] for r in labelled.groupBy(label_column).count().collect()}
+    pick = F.pmod(F.xxhash64(id_column), F.lit(PICKS))
+    sizes = {r[0]: r[1:] for r in labelled.groupBy(label_column).agg(F.count("*"), F.min(pick)).collect()}
     languages = sorted(sizes)
-    share = min(1.0, sample_docs / max(1, sum(sizes.values())))
-    sample = labelled.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    # the highest hash that is in, for each label; the lowest one always is
+    last = {k: max(PICKS * sample_docs // n - 1, lowest) for k, (n, lowest) in sizes.items()}
+    bounds = F.create_map(*[F.lit(x) for pair in last.items() for x in pair]) if last else F.create_map(F.lit(""), F.lit(0))
+    sample = labelled.where(pick <= bounds[F.col(label_column)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(languages) * GROUPS, np.int64)
+        total = np.zeros(len(languages) * (GROUPS + 1), np.int64)  # at the end, each label's letters
         for batch in batches:
             texts, labels = batch.column(0).cast(pa.string()), np.searchsorted(languages, batch.column(1).to_pylist())
             for start, stop in slices(texts):
-                group, bounds, _ = triples(texts.slice(start, stop - start))
+                group, bounds, letters = triples(texts.slice(start, stop - start))
                 by = np.repeat(labels[start:stop], np.diff(bounds))
                 total += np.bincount(by * GROUPS + group[:len(by)], minlength=len(total))
+                np.add.at(total, len(languages) * GROUPS + labels[start:stop], letters)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["at", "n"])
 
     rows = sample.select(F.col(text_column).cast("string"), F.col(label_column)).mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full(len(languages) * GROUPS, 0.5)
-    counts[rows["at"].to_numpy(int)] += rows["n"].to_numpy(float)
-    counts = counts.reshape(-1, GROUPS)
+    total = np.zeros(len(languages) * (GROUPS + 1))
+    total[rows["at"].to_numpy(int)] = rows["n"].to_numpy(float)
+    counts, letters = np.split(total, [len(languages) * GROUPS])
+    counts = counts.reshape(-1, GROUPS)[letters > 0] + 0.5
     unknown = np.full((1, GROUPS), 1.0 / GROUPS)  # any triple is as likely as another
     likely = np.concatenate([counts / counts.sum(1, keepdims=True), unknown])
-    return TextModel([*languages, UNKNOWN], np.log(likely).T.astype(np.float32))
+    return TextModel([*[x for x, known in zip(languages, letters > 0) if known], UNKNOWN], np.log(likely).T.astype(np.float32))
 
 
 def score_texts(texts: pa.Array, model: TextModel) -> tuple[np.ndarray, np.ndarray]:
