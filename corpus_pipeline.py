@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from strata.llm import decontaminate, language, lexicon, secret_spans, similar
 from strata.session import workspace
 
-#: Ids up to this number are sent to all executors to drop documents; more are joined by shuffling.
-BROADCAST_IDS = 5_000_000
 #: Documents are near-copies if so many percent of their shingles, of so many words each, are the same.
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -23,8 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-copies, and every document without words."""
-    copies = similar.similar_groups(docs, size=SHINGLE_WORDS, percent=SIMILAR_PERCENT).where("doc_id != component_id").select("doc_id").checkpoint()
-    return docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies, "doc_id", "left_anti").select(*docs.columns)
+    return similar.first_of_each_group(docs, size=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

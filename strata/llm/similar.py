@@ -22,7 +22,7 @@ from strata.llm import words
 from strata.llm.arrow import annotate, lists, slices
 from strata.llm.graph import components
 from strata.llm.shipping import ship_code
-from strata.session import shared_root
+from strata.session import workspace
 
 SHINGLE_WORDS = 3
 #: Least similarity in percent, unless asked otherwise.
@@ -32,6 +32,8 @@ FRAGMENTS = 32
 FRAGMENT_SHINGLES = 64
 #: Frequent shingles that are looked at last when candidates are sought; the choice changes only speed.
 FREQUENT = 200_000
+#: Columns with a row's number and with its id.
+ROW, OWN = "row_of_document", "id_of_document"
 #: Tables of up to so many rows are sent to all executors; larger ones are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
@@ -116,7 +118,7 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _overlaps(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
+def _overlaps(docs: DataFrame, pairs: DataFrame, text_column: str, size: int, percent: int) -> DataFrame:
     """The pairs that are similar. `pairs` has the ids `a`, `b` and the set sizes `n_a`, `n_b`.
 
     The longer a pair's documents are, the more fragments they are cut into.
@@ -128,7 +130,7 @@ def _overlaps(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: st
         return [lists(np.full(len(counts), FRAGMENTS), lists(by, pa.array(s.view(np.int64))))]
 
     def fragments(side: str, ids: DataFrame) -> DataFrame:
-        named = docs.select(F.col(id_column).alias(side), F.col(text_column).alias("text"))
+        named = docs.select(F.col(ROW).alias(side), F.col(text_column).alias("text"))
         width = (FRAGMENTS / F.col("parts")).cast("int")
         joined = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.flatten(F.slice("fragments", i * width + 1, width)))
         return (annotate(named.join(ids, side), "text", [side, "parts"], "fragments array<array<long>>", cut)
@@ -164,22 +166,23 @@ def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame
             .where(_fits(room, F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b"))
 
 
-def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Each document's id, `n_shingles`, and `component_id`, the smallest id that links lead to.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Write the documents down with a number for each row, which ids needn't be."""
+    path = f"{workspace(docs.sparkSession, 'similar')}/rows"
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    numbered.write.parquet(path, compression="zstd")
+    return docs.sparkSession.read.schema(numbered.schema).parquet(path)
 
-    Documents link when their sets of shingles, `size` words each, have a Jaccard similarity of
-    `percent` (50 to 99) or more; A-Z count as lower case. A text of fewer words is a single
-    shingle. NULL and empty texts have none and link with nothing. Equal texts are one set from the start, so thousands of copies
-    cost no more than one. Ids must be integers and unique. An empty table gives no rows.
-    """
+
+def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
+    """Each numbered row's `id`, `n_shingles` and, if it is in a group of several, the group's `first` row: the one with the smallest id."""
     if not 50 <= percent <= 99:
         raise ValueError(f"percent must be from 50 to 99, not {percent}")
-    shared_root(docs.sparkSession)
     common = frequent_shingles(docs, text_column, size)
     order = np.argsort(common)
     common, rank = common[order], order
-    described = annotate(docs, text_column, [id_column], "n_shingles long, key_1 long, key_2 long, sizes array<int>, profile array<tinyint>, rare array<long>",
-                         lambda texts: _describe(texts, common, rank, size, percent)).withColumnRenamed(id_column, "id").checkpoint()
+    described = annotate(docs.withColumn(OWN, F.col(id_column)), text_column, [ROW, OWN], "n_shingles long, key_1 long, key_2 long, sizes array<int>, profile array<tinyint>, rare array<long>",
+                         lambda texts: _describe(texts, common, rank, size, percent)).withColumnRenamed(ROW, "id").checkpoint()
     same = ["n_shingles", "key_1", "key_2"]
     first = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     copies = _small(described.select("id", *same).join(_small(first), same).select("id", "same_as"))
@@ -200,7 +203,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     possible = (side("b").join(_small(side("a").join(_small(spoken), "a")), "b")
                 .where(_fits(_room("sizes_a", "sizes_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b"))
     profiles = described.select("id", "profile")
-    links = _overlaps(docs, _plausible(possible, profiles, percent), id_column, text_column, size, percent)
+    links = _overlaps(docs, _plausible(possible, profiles, percent), text_column, size, percent)
     groups = components(links)
 
     # groups with several components left: compare across them, as far as rarer shingles leave room
@@ -219,11 +222,36 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                      & ((F.col("x.place") + F.col("y.place")) * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
                      & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n"), percent))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct())
-    more = _overlaps(docs, _plausible(across, profiles, percent), id_column, text_column, size, percent)
-    groups = components(groups.unionByName(more)).select(F.col("a").alias("same_as"), F.col("b").alias("linked_to"))
+    more = _overlaps(docs, _plausible(across, profiles, percent), text_column, size, percent)
+    groups = components(groups.unionByName(more))
+    # with the smallest row of each group, which components() leaves out
+    groups = _small(groups.unionByName(groups.select(F.col("b").alias("a"), "b").distinct()).select(F.col("a").alias("same_as"), F.col("b").alias("linked_to")))
+
+    placed = (described.select("id", OWN, "n_shingles").join(copies, "id", "left").withColumn("group", F.coalesce("same_as", "id"))
+              .join(groups.withColumnRenamed("same_as", "group"), "group", "left").withColumn("group", F.coalesce("linked_to", "same_as")))
+    first = placed.where("group is not null").groupBy("group").agg(F.min(F.struct(F.col(OWN).isNull().alias("missing"), F.col(OWN).alias("id"), F.col("id").alias("row"))).alias("first"))
+    return placed.join(_small(first), "group", "left").select(F.col("id").alias(ROW), F.col(OWN).alias("id"), "n_shingles", "first")
+
+
+def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Each document's id, `n_shingles`, and `component_id`, the smallest id that links lead to.
+
+    Documents link when their sets of shingles, `size` words each, have a Jaccard similarity of
+    `percent` (50 to 99) or more; A-Z count as lower case. A text of fewer words is a single
+    shingle. NULL and empty texts have none and link with nothing. Equal texts are one set from
+    the start, so thousands of copies cost no more than one. Every row comes back once, also if
+    its id is repeated or NULL; a group's `component_id` is NULL only if all its ids are. An empty
+    table gives no rows.
+    """
+    placed = _placed(_numbered(docs.select(id_column, text_column)), id_column, text_column, size, percent)
+    return placed.select(F.col("id").alias(id_column), "n_shingles", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"))
+
 
-    return (described.select("id", "n_shingles").join(copies, "id", "left").withColumn("same_as", F.coalesce("same_as", "id"))
-            .join(_small(groups), "same_as", "left").select(F.col("id").alias(id_column), "n_shingles", F.coalesce("linked_to", "same_as").alias("component_id")))
+def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """The documents without those that `similar_groups` links to one with a smaller id; of equal ids one row stays."""
+    numbered = _numbered(docs)
+    copies = _placed(numbered, id_column, text_column, size, percent).where(F.col(ROW) != F.col("first.row")).select(ROW)
+    return numbered.join(_small(copies), ROW, "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
