@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import words
 from strata.llm.arrow import annotate, lists
+from strata.session import shared_root
 
 #: Words that must agree in a row; a shorter test item has to match as a whole.
 WINDOW = 10
@@ -122,7 +123,7 @@ def find_matches(texts: pa.Array, suite: Suite, window: int = WINDOW) -> list[pa
             lists(np.bincount(by, minlength=n_texts), matches)]
 
 
-_MERGED_SPANS = """aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<start:int,end:int>>),
+_MERGED_SPANS = """aggregate(array_sort(concat(earlier.spans, spans)), cast(array() as array<struct<start:int,end:int>>),
   (done, s) -> if(size(done) > 0 and s.start <= element_at(done, -1).end,
     concat(slice(done, 1, size(done) - 1),
            array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, s.end)))),
@@ -139,23 +140,25 @@ def verbatim_matches(docs: DataFrame, suite: DataFrame, id_column: str = "doc_id
 
     NULL and empty texts have no words and match nothing, on either side. Repeated documents and
     items are each reported. An empty suite matches nothing. A suite beyond `suite_chars` is
-    split by item and searched for in several passes, whose results are merged by document id.
+    split by item and searched for in several passes, each of which adds to the same rows.
     """
     size = suite.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = int(size // suite_chars) + 1
-    found = None
+    kept = [c for c in keep or [id_column] if c not in RESULT_NAMES]
+    found = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"), F.col(f"`{text_column}`").alias("text"))
     for k in range(passes):
         part = suite if passes == 1 else suite.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
         rows = part.select("item_id", "text").collect()
         built = build_suite([r[0] for r in rows], [r[1] for r in rows])
-        hits = annotate(docs, text_column, keep or [id_column], RESULT, lambda texts, s=built: find_matches(texts, s))
-        if passes == 1:
-            return hits
-        hits = hits.select(id_column, *RESULT_NAMES)
-        found = hits if found is None else found.unionByName(hits)
-    merged = found.groupBy(id_column).agg(F.max("n_words").alias("n_words"), F.expr(_MERGED_SPANS).alias("spans"),
-                                          F.flatten(F.collect_list("matches")).alias("matches"))
-    return merged if not keep else docs.select(*keep).join(merged, id_column)
+        carried = ["kept", *(["text"] if k < passes - 1 else []), *(["earlier"] if k else [])]
+        found = annotate(found, "text", carried, RESULT, lambda texts, s=built: find_matches(texts, s))
+        if k:
+            found = found.withColumn("spans", F.expr(_MERGED_SPANS)).withColumn("matches", F.concat("earlier.matches", "matches"))
+        if k < passes - 1:
+            # written down, so that an executor holds one part of the suite at a time
+            shared_root(docs.sparkSession)
+            found = found.select("kept", "text", F.struct("spans", "matches").alias("earlier")).checkpoint()
+    return found.select(*[F.col(f"kept.`{c}`") for c in kept], *RESULT_NAMES)
 
 
 RESULT_NAMES = ["n_words", "spans", "matches"]
