@@ -76,15 +76,24 @@ def looks_random(candidate: str, allowed: re.Pattern) -> bool:
                for kind in CLASSES for run in kind.characters.findall(candidate))
 
 
+def _outside(start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """What the spans leave of a stretch of text."""
+    pieces = []
+    for s, _, e in sorted(x for x in spans if x[0] < end and start < x[2]):
+        if s > start:
+            pieces.append((start, s))
+        start = max(start, e)
+    return [*pieces, (start, end)] if start < end else pieces
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """Spans as (start, kind, end) in characters; those found by entropy don't touch the others."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if m.end(1) - m.start(1) >= 8]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX_KEY.finditer(text)]
-    spans += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-              if looks_random(m.group(), allowed) and not any(s < m.end() and m.start() < e for s, _, e in spans)]
-    return sorted(spans)
+    pieces = [piece for m in CANDIDATE.finditer(text) for piece in _outside(m.start(), m.end(), spans)]
+    return sorted(spans + [(start, 3, end) for start, end in pieces if looks_random(text[start:end], allowed)])
 
 
 def secret_spans(docs: DataFrame, text_column: str = "text", keep: list[str] | None = None, allowed: list[str] | None = None) -> DataFrame:
