@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata import session
 from strata.functions import money
-from strata.operators import cdc, quality
+from strata.operators import cdc, known_values, quality
 from strata.operators.merge import WhenMatched, WhenNotMatched, merge
 from strata.sources.tables import read_table
 
@@ -74,6 +74,11 @@ def scd2_with_deletes(changes: DataFrame) -> DataFrame:
     return cdc.scd2_history(changes, [KEY], SEQ, TRACKED, delete_when=_is_delete())
 
 
+def scd2_ignore_nulls(changes: DataFrame) -> DataFrame:
+    """Type 2 history of the accounts' last known values; deletes and truncates applied."""
+    return known_values.scd2_known_values(changes, [KEY], SEQ, TRACKED, delete_when=_is_delete(), truncate_when=_is_truncate())
+
+
 def cdc_scd1_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd1_latest(_changes(spark, base_dir))
 
@@ -90,6 +95,10 @@ def cdc_scd2_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2_history(_changes(spark, base_dir))
 
 
+def scd2_ignore_null_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scd2_ignore_nulls(_changes(spark, base_dir))
+
+
 def cdc_apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2_with_deletes(_changes(spark, base_dir))
 
