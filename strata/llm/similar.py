@@ -34,8 +34,10 @@ FRAGMENT_SHINGLES = 64
 FREQUENT = 200_000
 #: Columns with a row's number and with its id.
 ROW, OWN = "row_of_document", "id_of_document"
-#: Tables of up to so many rows are sent to all executors; larger ones are joined by shuffling.
-BROADCAST_ROWS = 2_000_000
+#: Tables of up to so many bytes are sent to all executors; larger ones are joined by shuffling.
+BROADCAST_BYTES = 32_000_000
+#: Open documents that share a shingle are looked at more closely if there are more than so many; the choice changes only speed.
+CROWD = 32
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -88,23 +90,27 @@ def _profiles(s: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> pa.ListAr
     return lists(parts, pa.array(np.minimum(np.bincount(at, minlength=int(parts.sum())), 127).astype(np.int8)))
 
 
+def _rarest(s: np.ndarray, counts: np.ndarray, owner: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int, deep: bool) -> pa.ListArray:
+    """The rarest shingles of each set, of which a similar set must share one; with `deep`, also as many more as may precede it there."""
+    at = words.find(common, s)
+    order = np.argsort((owner << 32) + np.where(at >= 0, rank[at] + 1 if len(rank) else 0, 0), kind="stable")
+    place = np.arange(len(s)) - (np.cumsum(counts) - counts)[owner]
+    taken = np.where(counts * (100 - percent) >= percent, counts - -(-percent * counts // 100) + 1, 0)  # smaller sets have only equal ones
+    if deep:   # a similar set holds any of these shingles only so much further back: at 90 percent, one ninth of the size
+        taken = np.where(taken > 0, np.minimum(counts, taken + counts * (100 - percent) // percent + 1), 0)
+    return lists(taken, pa.array(s[order][place < taken[owner]].view(np.int64)))
+
+
 def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray, size: int, percent: int) -> list[pa.Array]:
-    """Set size, a key of the whole set, sizes by fragment and finer part, and the rarest shingles that a similar set must share one of."""
+    """Set size, a key of the whole set, sizes by fragment and finer part, and the rarest shingles."""
     s, counts = shingle_sets(texts, size)
     n, owner = len(counts), np.repeat(np.arange(len(counts)), counts)
     first = np.cumsum(counts) - counts
     sizes = np.bincount(owner * FRAGMENTS + (s >> np.uint64(59)).astype(np.int64), minlength=n * FRAGMENTS)
     sums = [np.diff(np.append(np.uint64(0), np.cumsum(words.mix(s + np.uint64(k))))[np.append(first, len(s))]).view(np.int64) for k in (0, 1)]
-    at = words.find(common, s)
-    order = np.argsort((owner << 32) + np.where(at >= 0, rank[at] + 1 if len(rank) else 0, 0), kind="stable")
-    place = np.arange(len(s)) - first[owner]
-    needed = np.where(counts * (100 - percent) >= percent, counts - -(-percent * counts // 100) + 1, 0)  # smaller sets have only equal ones
-    # a similar set holds any of these shingles only so much further back: at 90 percent, one ninth of the size
-    deep = np.where(needed > 0, np.minimum(counts, needed + counts * (100 - percent) // percent + 1), 0)
-    rare = s[order][place < deep[owner]].view(np.int64)
     return [pa.array(counts), pa.array(sums[0]), pa.array(sums[1]),
             pa.FixedSizeListArray.from_arrays(pa.array(sizes.astype(np.int32)), FRAGMENTS).cast(pa.list_(pa.int32())),
-            _profiles(s, counts, owner), lists(deep, pa.array(rare))]
+            _profiles(s, counts, owner), _rarest(s, counts, owner, common, rank, percent, deep=False)]
 
 
 def _fits(overlap: Column, a: Column, b: Column, percent: int) -> Column:
@@ -113,9 +119,12 @@ def _fits(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def _small(rows: DataFrame) -> DataFrame:
-    """Write the rows down, and mark them for broadcasting if they are few."""
+    """Write the rows down, and mark them for broadcasting if they take few bytes."""
     rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    width = {"array<tinyint>": 1, "array<int>": 4, "array<bigint>": 8}
+    arrays = [F.size(name) * width[kind] for name, kind in rows.dtypes if kind in width]
+    taken = rows.agg(F.sum(sum(arrays, F.lit(16 * len(rows.columns))))).first()[0] or 0
+    return F.broadcast(rows) if taken <= BROADCAST_BYTES else rows
 
 
 def _overlaps(docs: DataFrame, pairs: DataFrame, text_column: str, size: int, percent: int) -> DataFrame:
@@ -192,8 +201,8 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
     rarest = sets.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     # most shingles are in one document only
-    several = _small(rarest.where(F.col("place") < needed).groupBy("shingle").count().where("count > 1").select("shingle"))
-    shared = rarest.where(F.col("place") < needed).join(several, "shingle").checkpoint()
+    several = _small(rarest.groupBy("shingle").count().where("count > 1").select("shingle"))
+    shared = rarest.join(several, "shingle").checkpoint()
     # one member of each group and size band speaks for it: the one with the fewest rarer shingles
     band = F.floor(F.log("n") / float(-np.log(percent / 100))).alias("band")
     speaker = shared.groupBy("shingle", band).agg(F.min(F.struct("place", "id")).alias("speaker"))
@@ -210,12 +219,24 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
     placed = shared.join(groups.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     left = placed.join(open_, "shingle").checkpoint()
-    # a document's rare shingles that no other component has can't be in an overlap
-    members = _small(left.select("id", "component").distinct())
-    deep = sets.join(members, "id").select("id", "n", "component", F.posexplode("rare").alias("place", "shingle"))
+    # in a crowd, a document's rare shingles that no other component there has can't be in an overlap
+    crowds = _small(left.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"))
+    crowded = left.join(crowds, "shingle")
+    members = _small(crowded.select("id", "component").distinct())
+
+    def deeper(texts: pa.Array) -> list[pa.Array]:
+        s, counts = shingle_sets(texts, size)
+        return [pa.array(counts), _rarest(s, counts, np.repeat(np.arange(len(counts)), counts), common, rank, percent, deep=True)]
+
+    texts = docs.select(F.col(ROW).alias("id"), F.col(text_column).alias("text")).join(members, "id")
+    deep = (annotate(texts, "text", ["id", "component"], "n long, rare array<long>", deeper)
+            .select("id", "n", "component", F.posexplode("rare").alias("place", "shingle")))
     elsewhere = deep.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    matched = deep.where(F.col("place") < needed).join(elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("matched"))
-    left = left.join(sets.join(_small(matched), "id").select("id", "sizes", "matched"), "id").withColumn("room", F.col("n") - needed + F.col("matched"))
+    matched = _small(deep.where(F.col("place") < needed).join(elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("matched")))
+    room = F.col("n") - needed + F.col("matched")
+    left = (left.join(crowds, "shingle", "left_anti").withColumn("room", F.col("n").cast("long"))
+            .unionByName(crowded.join(matched, "id").withColumn("room", room.cast("long")).drop("matched")))
+    left = left.join(sets.select("id", "sizes"), "id")
     x, y = left.alias("x"), left.alias("y")
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
                      & _fits(F.least("x.n", "y.n", "x.room", "y.room"), F.col("x.n"), F.col("y.n"), percent)
