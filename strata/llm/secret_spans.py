@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -76,14 +77,26 @@ def looks_random(candidate: str, allowed: re.Pattern) -> bool:
                for kind in CLASSES for run in kind.characters.findall(candidate))
 
 
-def _outside(start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """What the spans leave of a stretch of text."""
-    pieces = []
-    for s, _, e in sorted(x for x in spans if x[0] < end and start < x[2]):
-        if s > start:
-            pieces.append((start, s))
-        start = max(start, e)
-    return [*pieces, (start, end)] if start < end else pieces
+def _outside(stretches: Iterator[tuple[int, int]], spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """What the spans leave of stretches of text. Both are gone through once, in order."""
+    pieces, at = [], 0
+    covered: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if covered and start <= covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(covered[-1][1], end))
+        else:
+            covered.append((start, end))
+    for start, end in stretches:
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        k = at
+        while k < len(covered) and covered[k][0] < end:
+            if covered[k][0] > start:
+                pieces.append((start, covered[k][0]))
+            start, k = max(start, covered[k][1]), k + 1
+        if start < end:
+            pieces.append((start, end))
+    return pieces
 
 
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
@@ -92,7 +105,7 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX_KEY.finditer(text)]
-    pieces = [piece for m in CANDIDATE.finditer(text) for piece in _outside(m.start(), m.end(), spans)]
+    pieces = _outside((m.span() for m in CANDIDATE.finditer(text)), spans)
     return sorted(spans + [(start, 3, end) for start, end in pieces if looks_random(text[start:end], allowed)])
 
 
