@@ -36,8 +36,6 @@ FREQUENT = 200_000
 ROW, OWN = "row_of_document", "id_of_document"
 #: Tables of up to so many bytes are sent to all executors; larger ones are joined by shuffling.
 BROADCAST_BYTES = 32_000_000
-#: Open documents that share a shingle are looked at more closely if there are more than so many; the choice changes only speed.
-CROWD = 32
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -90,15 +88,13 @@ def _profiles(s: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> pa.ListAr
     return lists(parts, pa.array(np.minimum(np.bincount(at, minlength=int(parts.sum())), 127).astype(np.int8)))
 
 
-def _rarest(s: np.ndarray, counts: np.ndarray, owner: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int, deep: bool) -> pa.ListArray:
-    """The rarest shingles of each set, of which a similar set must share one; with `deep`, also as many more as may precede it there."""
+def _rarest(s: np.ndarray, counts: np.ndarray, owner: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> pa.ListArray:
+    """The rarest shingles of each set, of which a similar set must share one."""
     at = words.find(common, s)
     order = np.argsort((owner << 32) + np.where(at >= 0, rank[at] + 1 if len(rank) else 0, 0), kind="stable")
     place = np.arange(len(s)) - (np.cumsum(counts) - counts)[owner]
-    taken = np.where(counts * (100 - percent) >= percent, counts - -(-percent * counts // 100) + 1, 0)  # smaller sets have only equal ones
-    if deep:   # a similar set holds any of these shingles only so much further back: at 90 percent, one ninth of the size
-        taken = np.where(taken > 0, np.minimum(counts, taken + counts * (100 - percent) // percent + 1), 0)
-    return lists(taken, pa.array(s[order][place < taken[owner]].view(np.int64)))
+    needed = np.where(counts * (100 - percent) >= percent, counts - -(-percent * counts // 100) + 1, 0)  # smaller sets have only equal ones
+    return lists(needed, pa.array(s[order][place < needed[owner]].view(np.int64)))
 
 
 def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray, size: int, percent: int) -> list[pa.Array]:
@@ -110,7 +106,7 @@ def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray, size: int,
     sums = [np.diff(np.append(np.uint64(0), np.cumsum(words.mix(s + np.uint64(k))))[np.append(first, len(s))]).view(np.int64) for k in (0, 1)]
     return [pa.array(counts), pa.array(sums[0]), pa.array(sums[1]),
             pa.FixedSizeListArray.from_arrays(pa.array(sizes.astype(np.int32)), FRAGMENTS).cast(pa.list_(pa.int32())),
-            _profiles(s, counts, owner), _rarest(s, counts, owner, common, rank, percent, deep=False)]
+            _profiles(s, counts, owner), _rarest(s, counts, owner, common, rank, percent)]
 
 
 def _fits(overlap: Column, a: Column, b: Column, percent: int) -> Column:
@@ -219,27 +215,14 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
     placed = shared.join(groups.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     left = placed.join(open_, "shingle").checkpoint()
-    # in a crowd, a document's rare shingles that no other component there has can't be in an overlap
-    crowds = _small(left.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"))
-    crowded = left.join(crowds, "shingle")
-    members = _small(crowded.select("id", "component").distinct())
-
-    def deeper(texts: pa.Array) -> list[pa.Array]:
-        s, counts = shingle_sets(texts, size)
-        return [pa.array(counts), _rarest(s, counts, np.repeat(np.arange(len(counts)), counts), common, rank, percent, deep=True)]
-
-    texts = docs.select(F.col(ROW).alias("id"), F.col(text_column).alias("text")).join(members, "id")
-    deep = (annotate(texts, "text", ["id", "component"], "n long, rare array<long>", deeper)
-            .select("id", "n", "component", F.posexplode("rare").alias("place", "shingle")))
-    elsewhere = deep.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    matched = _small(deep.where(F.col("place") < needed).join(elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("matched")))
-    room = F.col("n") - needed + F.col("matched")
-    left = (left.join(crowds, "shingle", "left_anti").withColumn("room", F.col("n").cast("long"))
-            .unionByName(crowded.join(matched, "id").withColumn("room", room.cast("long")).drop("matched")))
+    # Of two documents, the one whose rare shingles end earlier in the order has every one of them that both share
+    # among the other's, too. So an overlap is at most those that other components have, and all that aren't rare.
+    matched = left.groupBy("id").agg(F.count("*").alias("matched"))
+    left = left.join(_small(matched), "id").withColumn("rest", F.col("n") - needed)
     left = left.join(sets.select("id", "sizes"), "id")
     x, y = left.alias("x"), left.alias("y")
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-                     & _fits(F.least("x.n", "y.n", "x.room", "y.room"), F.col("x.n"), F.col("y.n"), percent)
+                     & _fits(F.least("x.matched", "y.matched") + F.greatest("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"), percent)
                      & ((F.col("x.place") + F.col("y.place")) * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
                      & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n"), percent))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct())
