@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-QTY = DecimalType(19, 0)      # any bigint quantity
-PRICE = DecimalType(17, 4)    # prices and costs with up to four decimals
+QTY = DecimalType(14, 0)      # whole quantities
+PRICE = DecimalType(19, 9)    # prices and costs with up to nine decimals
 ADDEND = DecimalType(28, 10)  # amounts to add up, with up to ten decimals
 PCT = DecimalType(3, 0)       # whole percent 0..100
 SUM = DecimalType(38, 2)
@@ -38,7 +38,7 @@ def gross(q, p) -> Column:
 
 def discount(q, p, d) -> Column:
     """q * p * d * 0.01, exact (multiplying by 0.01 instead of dividing by 100)."""
-    return gross(q, p) * pct(d) * F.lit(0.01).cast(DecimalType(3, 2))
+    return gross(q, p) * (pct(d) * F.lit(0.01).cast(DecimalType(3, 2))).cast(DecimalType(3, 2))
 
 
 def round2(c: Column) -> Column:

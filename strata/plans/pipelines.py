@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata import session
 from strata.session import in_parallel
-from strata.operators import cdc, eventlog, quality, validate
+from strata.operators import cdc, eventlog, keys, quality, validate
 from strata.plans import accounts, retail, sales
 from strata.plans.landing import BronzeTable
 from strata.plans.retail_streams import FLOWS, run_order_flows
@@ -102,8 +102,15 @@ def _dimension(spark, root, name, build, key, key_col):
     return spark.read.parquet(publish(build(existing), root, f"gold/{name}"))
 
 
-def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = retail.DEFAULT_AS_OF) -> str:
-    """One run of the star build; returns the fact folder."""
+WAITING = {"customer_key": "customer_id", "product_key": "product_id"}   # members that may arrive after their orders
+
+
+def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = retail.DEFAULT_AS_OF) -> None:
+    """One run of the star build; ``star_fact`` reads the fact.
+
+    Orders whose customer or product isn't known yet wait beside the fact with their natural keys, and
+    every run looks them up again.
+    """
     orders_table = BronzeTable(spark, f"{root}/bronze/orders")
     bronze_c, bronze_p, _ = in_parallel(
         lambda: load_raw(spark, base_dir, "shop_customers", f"{root}/bronze/customers"),
@@ -153,7 +160,7 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
     if latest(spark, root, "gold/dim_date") is None:
         publish(retail.date_dimension(spark), root, "gold/dim_date")
 
-    fact_dir = f"{root}/gold/fact_sales"
+    fact_dir, waiting_dir = f"{root}/gold/fact_sales", f"{root}/silver/orders_waiting"
 
     def fact_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()   # read once for the fail check and the fact
@@ -161,27 +168,36 @@ def retail_star(spark: SparkSession, base_dir: str, root: str, as_of: str = reta
         dims = {n: latest(spark, root, f"gold/{n}") for n in ("dim_store", "dim_customer", "dim_product",
                                                                 "dim_payment_method")}
         fact = retail.sales_fact(batch, dims["dim_store"], dims["dim_customer"], dims["dim_product"],
-                                 dims["dim_payment_method"]).persist()
+                                 dims["dim_payment_method"], keep=tuple(WAITING.values())).persist()
         counts = quality.rule_counts(fact, retail.FACT_WARN_RULES)
         eventlog.append_once(eventlog.event_from_metrics(counts, f"fact_sales:{batch_id}", "data_quality",
                                                     "COMPLETED"), f"{root}/event_log")
-        write_batch_once(fact, fact_dir, batch_id)
+        waits = (F.col("customer_key") == -1) | (F.col("product_key") == -1)
+        write_batch_once(fact.where(waits), waiting_dir, batch_id)
+        write_batch_once(fact.where(~waits).select(*retail.FACT_COLUMNS), fact_dir, batch_id)
         fact.unpersist()
         batch.unpersist()
 
     silver_schema = silver.schema
     runs.foreach_batch(spark.readStream.schema(silver_schema).option("recursiveFileLookup", "true")
                        .parquet(silver_dir), fact_batch, f"{root}/_state/fact_sales")
-    return fact_dir
+    waiting = read_batches(spark, waiting_dir)
+    for key, member in WAITING.items():
+        waiting = keys.lookup_key(waiting.drop(key), latest(spark, root, f"gold/dim_{key.removesuffix('_key')}"), member, member, key)
+    publish(waiting.select(*retail.FACT_COLUMNS), root, "gold/fact_sales_late")
+
+
+def star_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact as it stands: orders whose members were known at once and those looked up again, at the products' current costs."""
+    fact = read_batches(spark, f"{root}/gold/fact_sales").unionByName(latest(spark, root, "gold/fact_sales_late"))
+    costs = latest(spark, root, "gold/dim_product").select("product_key", F.col("unit_cost").alias("_cost"))
+    return retail.costed(fact.join(costs, "product_key", "left"), "_cost").select(*retail.FACT_COLUMNS)
 
 
 def retail_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact_dir = retail_star(spark, base_dir, session.workspace(spark, "retail_star"))
-    cols = ["order_id", "store_key", "customer_key", "product_key", "payment_method_key", "order_date_key",
-            "order_ts", "quantity", "unit_price", "discount_percent", "gross_amount", "discount_amount",
-            "net_amount", "total_cost", "profit_amount", "margin_percent", "is_return", "is_future_dated",
-            "is_unknown_customer", "is_unknown_product", "source_system"]
-    return read_batches(spark, fact_dir).select(*cols)
+    root = session.workspace(spark, "retail_star")
+    retail_star(spark, base_dir, root)
+    return star_fact(spark, root)
 
 
 # ---------------------------------------------------------------- web-shop sales star

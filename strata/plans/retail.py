@@ -48,6 +48,11 @@ FACT_WARN_RULES = [
     quality.Rule("valid_quantity", "quantity IS NOT NULL AND quantity <> 0"),
 ]
 
+FACT_COLUMNS = ["order_id", "store_key", "customer_key", "product_key", "payment_method_key", "order_date_key",
+                "order_ts", "quantity", "unit_price", "discount_percent", "gross_amount", "discount_amount", "net_amount",
+                "total_cost", "profit_amount", "margin_percent", "is_return", "is_future_dated", "is_unknown_customer",
+                "is_unknown_product", "source_system"]
+
 # Payment method groups: exact, case-sensitive codes.
 PAYMENT_GROUPS = {"Credit Card": "Card", "Debit Card": "Card", "Cash": "Cash", "PayPal": "Digital wallet"}
 UNKNOWN_CUSTOMER = "CUST999999"
@@ -292,9 +297,18 @@ def date_dimension(spark: SparkSession, start: str = "2020-01-01", end: str = "2
     return calendar.calendar(spark, start, end)
 
 
+def costed(fact: DataFrame, unit_cost: str) -> DataFrame:
+    """The fact rows with cost, profit and margin at what a unit of their product costs (0 if unknown)."""
+    net = money.gross("quantity", "unit_price") - money.discount("quantity", "unit_price", "discount_percent")
+    cost = F.coalesce(F.col(unit_cost).cast(money.PRICE), F.lit(0).cast(money.PRICE)) * money.qty("quantity")
+    profit = net - cost
+    margin = F.when(F.col("net_amount") > 0, profit.cast("double") / F.col("net_amount") * 100).otherwise(F.lit(0.0))
+    return fact.withColumns({"total_cost": cost.cast("double"), "profit_amount": profit.cast("double"), "margin_percent": margin})
+
+
 def sales_fact(silver_orders: DataFrame, dim_store: DataFrame, dim_customer: DataFrame,
-               dim_product: DataFrame, dim_payment: DataFrame) -> DataFrame:
-    """Silver orders with five surrogate keys (-1 when unmatched), cost, profit and margin."""
+               dim_product: DataFrame, dim_payment: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver orders with five surrogate keys (-1 when unmatched), cost, profit and margin, and the columns ``keep``."""
     f = keys.lookup_key(silver_orders, dim_store, "store_id", "store_id", "store_key")
     f = keys.lookup_key(f, dim_customer, "customer_id", "customer_id", "customer_key")
     prod = dim_product.select(F.col("product_id").alias("_pid"), F.col("product_key").alias("_pkey"),
@@ -302,16 +316,7 @@ def sales_fact(silver_orders: DataFrame, dim_store: DataFrame, dim_customer: Dat
     f = f.join(prod, f["product_id"] == prod["_pid"], "left") \
          .withColumn("product_key", F.coalesce(F.col("_pkey"), F.lit(-1)).cast("bigint"))
     f = keys.lookup_key(f, dim_payment, "payment_method_code", "payment_method_code", "payment_method_key")
-    net = money.gross("quantity", "unit_price") - money.discount("quantity", "unit_price", "discount_percent")
-    cost = F.coalesce(F.col("_cost").cast(money.PRICE), F.lit(0).cast(money.PRICE)) * money.qty("quantity")
-    profit = net - cost
-    return f.select(
-        "order_id", "store_key", "customer_key", "product_key", "payment_method_key", "order_date_key",
-        "order_ts", "quantity", "unit_price", "discount_percent", "gross_amount", "discount_amount",
-        "net_amount", cost.cast("double").alias("total_cost"), profit.cast("double").alias("profit_amount"),
-        F.when(F.col("net_amount") > 0, profit.cast("double") / F.col("net_amount") * 100)
-         .otherwise(F.lit(0.0)).alias("margin_percent"),
-        "is_return", "is_future_dated", "is_unknown_customer", "is_unknown_product", "source_system")
+    return costed(f, "_cost").select(*FACT_COLUMNS, *keep)
 
 
 class StarTables:

@@ -55,3 +55,9 @@ def test_masks_keep_nulls(spark):
     assert out[0] == ("[REDACTED]", "********4567", hashlib.sha256(b"a@x.test").hexdigest())
     assert tuple(out[1]) == (None, None, None)
     assert out[2].phone == "12"
+
+
+def test_prices_with_many_decimals_stay_exact(spark):
+    row = spark.sql("SELECT 3L AS q, 0.12345D AS p, 7L AS d, 123456.000000001D AS long").select(
+        money.gross("q", "p").cast("double"), money.discount("q", "p", "d").cast("string"), money.gross("q", "long").cast("string")).first()
+    assert row[0] == 0.37035 and float(row[1]) == 0.0259245 and row[2].startswith("370368.000000003")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from strata import session
 from strata.plans import accounts, pipelines, retail, retail_sql, retail_streams, sales_sql
 from strata.sources import copy_into as loads
@@ -14,10 +17,10 @@ def test_star_build_equals_fact_sales(spark, sf01):
 
 def test_star_build_rerun_adds_nothing(spark, sf01):
     root = session.workspace(spark, "star_rerun")
-    fact_dir = pipelines.retail_star(spark, sf01, root)
-    first = as_bag(pipelines.read_batches(spark, fact_dir).collect())
     pipelines.retail_star(spark, sf01, root)
-    assert as_bag(pipelines.read_batches(spark, fact_dir).collect()) == first
+    first = as_bag(pipelines.star_fact(spark, root).collect())
+    pipelines.retail_star(spark, sf01, root)
+    assert as_bag(pipelines.star_fact(spark, root).collect()) == first
 
 
 def test_account_marts_equal_daily_by_status(spark, sf01):
@@ -70,25 +73,33 @@ def test_full_refresh_reruns_backfill_once(spark, sf01):
     assert counts == want
 
 
-def test_star_increments_equal_one_run_on_natural_columns(spark, sf01, tmp_path):
-    from pyspark.sql import functions as F
-    split = F.to_timestamp(F.lit("2025-06-01 00:00:00"))
-    names = ["shop_orders", "shop_customers", "shop_products"]
+def _star(spark, root):
+    """The fact with the natural keys of its members in place of their surrogate keys."""
+    fact = pipelines.star_fact(spark, root)
+    for name, member in (("store", "store_id"), ("customer", "customer_id"), ("product", "product_id"), ("payment_method", "payment_method_code")):
+        members = pipelines.latest(spark, root, f"gold/dim_{name}").select(f"{name}_key", F.col(member).alias(f"{name}_member"))
+        fact = fact.join(members, f"{name}_key", "left").drop(f"{name}_key")
+    return as_bag(fact.collect())
+
+
+@pytest.mark.parametrize("late", ["landed later", "members after their orders"])
+def test_star_increments_equal_one_run(spark, sf01, tmp_path, late):
+    later = F.col("ingested_at") >= F.to_timestamp(F.lit("2025-06-01 00:00:00"))
+    hashed = lambda c: F.coalesce(F.pmod(F.xxhash64(c), F.lit(3)) == 0, F.lit(False))
+    parts = {"shop_orders": later if late == "landed later" else F.lit(False), "shop_customers": later if late == "landed later" else hashed("customer_id"),
+             "shop_products": later if late == "landed later" else hashed("product_id")}
     full, inc = str(tmp_path / "full"), str(tmp_path / "inc")
-    for n in names:
-        df = spark.read.parquet(f"{sf01}/{n}.parquet")
-        df.write.parquet(f"{full}/{n}.parquet/part=all")
-        df.where(F.col("ingested_at") < split).write.parquet(f"{inc}/{n}.parquet/part=1")
-    root = session.workspace(spark, "star_increments")
+    for name, is_late in parts.items():
+        rows = spark.read.parquet(f"{sf01}/{name}.parquet")
+        rows.write.parquet(f"{full}/{name}.parquet/part=all")
+        rows.where(~is_late).write.parquet(f"{inc}/{name}.parquet/part=1")
+    root, whole = session.workspace(spark, "star_increments"), session.workspace(spark, "star_full")
+    pipelines.retail_star(spark, inc, root)
+    for name, is_late in parts.items():
+        spark.read.parquet(f"{sf01}/{name}.parquet").where(is_late).write.parquet(f"{inc}/{name}.parquet/part=2")
     pipelines.retail_star(spark, inc, root)
-    for n in names:
-        spark.read.parquet(f"{sf01}/{n}.parquet").where(F.col("ingested_at") >= split) \
-             .write.parquet(f"{inc}/{n}.parquet/part=2")
-    fact_inc = pipelines.read_batches(spark, pipelines.retail_star(spark, inc, root))
-    fact_full = pipelines.read_batches(spark, pipelines.retail_star(spark, full, session.workspace(spark, "star_full")))
-    keys = ["store_key", "customer_key", "product_key", "payment_method_key", "total_cost", "profit_amount",
-            "margin_percent"]
-    assert as_bag(fact_inc.drop(*keys).collect()) == as_bag(fact_full.drop(*keys).collect())
+    pipelines.retail_star(spark, full, whole)
+    assert _star(spark, root) == _star(spark, whole)
 
 
 def _increments(spark, sf01, tmp_path, name, early, run, read):
@@ -105,7 +116,6 @@ def _increments(spark, sf01, tmp_path, name, early, run, read):
 
 
 def test_account_marts_count_every_order_once(spark, sf01, tmp_path):
-    from pyspark.sql import functions as F
     spark.read.parquet(f"{sf01}/account_changes.parquet").write.parquet(f"{tmp_path}/full/account_changes.parquet")
     spark.read.parquet(f"{sf01}/account_changes.parquet").write.parquet(f"{tmp_path}/inc/account_changes.parquet")
     early = F.pmod(F.xxhash64("o_orderkey"), F.lit(2)) == 0   # splits the history and the live period
@@ -115,7 +125,6 @@ def test_account_marts_count_every_order_once(spark, sf01, tmp_path):
 
 
 def test_order_flows_take_late_batch_rows(spark, sf01, tmp_path):
-    from pyspark.sql import functions as F
     from strata.plans.landing import BronzeTable
 
     def run(base, root):
@@ -130,8 +139,6 @@ def test_order_flows_take_late_batch_rows(spark, sf01, tmp_path):
 
 
 def test_failed_rule_leaves_no_bronze(spark, sf01, tmp_path):
-    import pytest
-    from pyspark.sql import functions as F
     from strata.sources import fs
     for n in ("web_customers", "catalog_products", "product_categories", "order_details"):
         spark.read.parquet(f"{sf01}/{n}.parquet").write.parquet(f"{tmp_path}/{n}.parquet")
