@@ -16,6 +16,7 @@ from strata.functions import money
 from strata.operators import cdc, known_values, quality
 from strata.operators.merge import WhenMatched, WhenNotMatched, merge
 from strata.sources.tables import read_table
+from strata.streaming.cdc_stream import IncrementalState
 
 KEY = "c_custkey"
 SEQ = "processing_timestamp"
@@ -79,6 +80,11 @@ def scd2_ignore_nulls(changes: DataFrame) -> DataFrame:
     return known_values.scd2_known_values(changes, [KEY], SEQ, TRACKED, delete_when=_is_delete(), truncate_when=_is_truncate())
 
 
+def kept_accounts(spark: SparkSession, root: str, **options) -> IncrementalState:
+    """The stored table of ``scd1_ignore_nulls``, brought up to date by batches."""
+    return IncrementalState(spark, root, [KEY], SEQ, TRACKED, _is_delete(), _is_truncate(), **options)
+
+
 def cdc_scd1_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd1_latest(_changes(spark, base_dir))
 

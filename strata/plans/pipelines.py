@@ -28,7 +28,9 @@ from strata.plans.landing import BronzeTable
 from strata.plans.retail_streams import FLOWS, run_order_flows
 from strata.sources import copy_into as loads
 from strata.sources import fs
+from strata.sources.tables import read_table
 from strata.streaming import flows, runs
+from strata.streaming.cdc_stream import IncrementalHistory
 from strata.streaming.writers import read_batches, write_batch_once
 
 
@@ -267,20 +269,28 @@ def account_cdc_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(account_marts(spark, base_dir, session.workspace(spark, "account_marts")))
 
 
-# ---------------------------------------------------------------- incremental SCD2
+# ---------------------------------------------------------------- incremental account tables
 
-def streaming_cdc_increments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Account history maintained batch by batch: events before 2024, then from
-    2025, then the late 2024 events; a replayed batch changes nothing."""
-    from strata.sources.tables import read_table
-    from strata.streaming.cdc_stream import IncrementalHistory
+def _account_batches(spark: SparkSession, base_dir: str) -> list[DataFrame]:
+    """Account changes as they arrive: events before 2024, then from 2025, then the late 2024 events."""
     changes = read_table(spark, base_dir, "account_changes")
-    hist = IncrementalHistory(spark, session.workspace(spark, "account_history"), [accounts.KEY],
-                              accounts.SEQ, accounts.TRACKED)
     ts = F.col(accounts.SEQ)
     early, late = F.to_timestamp(F.lit("2024-01-01 00:00:00")), F.to_timestamp(F.lit("2025-01-01 00:00:00"))
-    batches = [changes.where(ts < early), changes.where(ts >= late), changes.where((ts >= early) & (ts < late))]
-    for i, b in enumerate(batches):
-        hist.apply(b, i)
-    hist.apply(batches[1], 1)
+    return [changes.where(ts < early), changes.where(ts >= late), changes.where((ts >= early) & (ts < late))]
+
+
+def streaming_cdc_increments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account history maintained batch by batch; a replayed batch changes nothing."""
+    hist = IncrementalHistory(spark, session.workspace(spark, "account_history"), [accounts.KEY], accounts.SEQ, accounts.TRACKED)
+    batches = _account_batches(spark, base_dir)
+    for b in [*batches, batches[1]]:
+        hist.apply(b)
     return hist.current().select(accounts.KEY, *accounts.TRACKED, cdc.START_AT, cdc.END_AT)
+
+
+def scd1_incremental_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each batch of account changes inserted, updated and deleted in the kept account table."""
+    state = accounts.kept_accounts(spark, session.workspace(spark, "account_state"))
+    for i, b in enumerate(_account_batches(spark, base_dir), 1):
+        state.apply(b, i)
+    return state.changes().select("batch", accounts.KEY, "change_type", *accounts.TRACKED, accounts.SEQ)
