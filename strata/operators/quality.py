@@ -8,13 +8,15 @@ violation, and a failed update writes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators import eventlog
+from strata.sources import fs
 
 ACTIONS = ("warn", "drop", "fail")
 
@@ -100,6 +102,33 @@ def enforce(df: DataFrame, rules: Sequence[Rule], event_log: str | None = None,
     return drop_violations(df, rules)
 
 
+def write_checked(df: DataFrame, rules: Sequence[Rule], path: str, columns: Sequence[str] | None = None,
+                  event_log: str | None = None, job_run_id: str = "") -> DataFrame:
+    """Write the rows that no drop rule rejects to the new folder ``path``, and return them.
+
+    Every rule is counted while the rows pass on their way to a staging folder, so the input is read once. A broken fail
+    rule raises RuleViolation and publishes nothing; otherwise one rename does. With ``event_log`` the counts are recorded there.
+    """
+    spark, seen = df.sparkSession, Observation()
+    counts = [F.count(F.lit(1)).alias("n"), *[F.count_if(~r.passed()).alias(f"f{i}") for i, r in enumerate(rules)]]
+    kept = drop_violations(df.observe(seen, *counts), rules)
+    kept = kept.select(*columns) if columns else kept
+    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+    kept.write.parquet(staging)
+    found = seen.get
+    broken = {r.name: found[f"f{i}"] for i, r in enumerate(rules) if r.action == "fail" and found[f"f{i}"]}
+    if broken:
+        fs.delete(spark, staging)
+        raise RuleViolation(broken)
+    if not fs.rename(spark, staging, path):
+        raise RuntimeError(f"could not publish {path}")
+    if event_log:
+        rows = [(r.name, r.action, found["n"] - found[f"f{i}"], found[f"f{i}"]) for i, r in enumerate(rules)]
+        metrics = spark.createDataFrame(rows, "rule_name string, action string, passed_records bigint, failed_records bigint")
+        eventlog.append(eventlog.event_from_metrics(metrics.coalesce(1), job_run_id, "data_quality", "COMPLETED"), event_log)
+    return spark.read.schema(kept.schema).parquet(path)
+
+
 def quarantine(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Tag rows: is_quarantined and failed_rules (names in rule order)."""
     names = F.array(*[F.when(~r.passed(), F.lit(r.name)) for r in rules])

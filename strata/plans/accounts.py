@@ -174,8 +174,9 @@ def checked_orders(orders: DataFrame, event_log: str | None = None) -> DataFrame
 
 
 def silver_orders_checked(spark: SparkSession, base_dir: str, event_log: str | None = None) -> DataFrame:
-    """Checked orders; the violations of all seven rules are recorded in ``event_log``."""
-    return checked_orders(_orders(spark, base_dir), event_log or f"{session.workspace(spark, 'account_orders')}/event_log")
+    """Checked orders, written once; the violations of all seven rules are recorded in ``event_log``."""
+    work = session.workspace(spark, "account_orders")
+    return quality.write_checked(_orders(spark, base_dir), ORDER_RULES, f"{work}/orders_checked", ORDER_COLUMNS, event_log or f"{work}/event_log", "account_orders")
 
 
 def rule_set_enforcement(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ from strata import session
 from strata.functions import calendar, money
 from strata.functions.rows import latest_by
 from strata.functions.timeparse import parse_ts
-from strata.operators import cdc, keys, quality
+from strata.operators import cdc, eventlog, keys, quality
 from strata.operators.merge import WhenMatched, WhenNotMatched, merge
+from strata.sources import fs
 from strata.sources.tables import read_table
+from strata.streaming.writers import batch_dir, write_batch_once
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "phone", "city", "state", "country",
                     "registration_date", "customer_segment"]
@@ -345,7 +347,7 @@ class StarTables:
         """Write the silver orders, the dimensions and then the fact to ``folder``, and return them by name.
 
         A NULL order id stops the build before the fact is written. The warn rules are counted
-        over the written fact and recorded in ``event_log`` beside it.
+        while the fact is written, and recorded in ``event_log`` beside it.
         """
         folder = folder or session.workspace(self.spark, "sales_star")
 
@@ -354,15 +356,14 @@ class StarTables:
             return self.spark.read.parquet(f"{folder}/{name}")
 
         def order_dimensions() -> tuple[DataFrame, ...]:
-            self.orders = saved("silver_orders", self.orders)   # the raw orders are read once
-            quality.check_fail_rules(self.orders, FACT_FAIL_RULES)
+            self.orders = quality.write_checked(self.orders, FACT_FAIL_RULES, f"{folder}/silver_orders")   # the raw orders are read once
             return tuple(session.in_parallel(lambda: saved("dim_store", self.dim_store()),
                                              lambda: saved("dim_payment_method", self.dim_payment_method())))
 
         (store, payment), customer, product = session.in_parallel(
             order_dimensions, lambda: saved("dim_customer", self.dim_customer()), lambda: saved("dim_product", self.dim_product()))
-        fact = saved("fact_sales", sales_fact(self.orders, store, customer, product, payment))
-        quality.enforce(fact, FACT_WARN_RULES, f"{folder}/event_log", "fact_sales")
+        fact = quality.write_checked(sales_fact(self.orders, store, customer, product, payment), FACT_WARN_RULES, f"{folder}/fact_sales",
+                                     event_log=f"{folder}/event_log", job_run_id="fact_sales")
         return {"fact_sales": fact, "dim_store": store, "dim_customer": customer, "dim_product": product,
                 "dim_payment_method": payment}
 
@@ -516,6 +517,40 @@ def merge_upsert_customers(spark: SparkSession, base_dir: str, cutoff: str = "20
                  matched=[WhenMatched(update=take)], not_matched=[WhenNotMatched(insert=take)])
 
 
+MERGED = ["first_name", "last_name", "city", "email"]
+
+
+def merge_quarters(spark: SparkSession, customers: DataFrame, root: str) -> DataFrame:
+    """Merge each quarter's customers into the stored table under ``root``, oldest first; return its latest version.
+
+    A merge publishes the whole next version by one rename, in a folder that names its quarter. So readers never see a part,
+    a failed merge leaves the last version in place, and a quarter that was merged before is passed over.
+    How many rows each version inserted and updated is recorded in ``event_log``.
+    """
+    table, quarter = f"{root}/customers", (F.year("ingested_at") * 10 + F.quarter("ingested_at")).alias("quarter")
+    rows = customers.where(F.col("customer_id").isNotNull())
+    schema = "customer_id string, first_name string, last_name string, city string, email string, inserted_version int, updated_version int"
+    for q in sorted(r.quarter for r in rows.select(quarter).distinct().collect()):
+        version = fs.published(spark, table, "b-")
+        if fs.exists(spark, batch_dir(table, q)):
+            continue
+        stored = spark.read.schema(schema).parquet(batch_dir(table, version[-1])) if version else spark.createDataFrame([], schema)
+        number = F.lit(len(version) + 1)
+        take = {c: (lambda t, s, c=c: s[c]) for c in ["customer_id", *MERGED]} | {"updated_version": lambda t, s: number}
+        merged = merge(stored, latest_customers(rows.where(quarter == q)), ["customer_id"], matched=[WhenMatched(update=take)],
+                       not_matched=[WhenNotMatched(insert=take | {"inserted_version": lambda t, s: number})])
+        write_batch_once(merged, table, q)
+        counts = spark.read.schema(schema).parquet(batch_dir(table, q)).agg(
+            F.count_if(F.col("inserted_version") == number).alias("inserted"),
+            F.count_if((F.col("updated_version") == number) & (F.col("inserted_version") < number)).alias("updated"))
+        eventlog.append_once(eventlog.event_from_metrics(counts.withColumn("version", number), f"customers:{q}", "merge", "COMPLETED"), f"{root}/event_log")
+    return spark.read.schema(schema).parquet(batch_dir(table, fs.published(spark, table, "b-")[-1]))
+
+
+def customer_merge_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_quarters(spark, _table(spark, base_dir, "shop_customers"), session.workspace(spark, "customer_versions"))
+
+
 SCD2_TRACKED = ["first_name", "last_name", "city", "email"]
 
 

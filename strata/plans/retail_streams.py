@@ -56,10 +56,10 @@ def historical_backfill_once(spark: SparkSession, base_dir: str, runs_: int = 3)
 
 
 def stream_rule_metrics(stream: DataFrame, rules, event_log: str, run_id: str, checkpoint: str) -> list[dict]:
-    """Count each rule's passed and failed rows per micro-batch into the event log."""
+    """Count each rule's passed and failed rows per micro-batch into the event log; a replayed batch counts once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = quality.rule_counts(batch, rules).select("rule_name", "passed_records", "failed_records")
-        eventlog.append(eventlog.event_from_metrics(counts, run_id, "flow_progress", "COMPLETED"), event_log)
+        eventlog.append_once(eventlog.event_from_metrics(counts, f"{run_id}:{batch_id}", "flow_progress", "COMPLETED"), event_log)
     return runs.foreach_batch(stream, sink, checkpoint)
 
 
@@ -67,7 +67,7 @@ def metrics_from_log(spark: SparkSession, event_log: str) -> DataFrame:
     """Per (run, rule): passed and failed rows summed over the run's micro-batches."""
     schema = "array<struct<failed_records:bigint,passed_records:bigint,rule_name:string>>"
     ev = spark.read.parquet(event_log).where(F.col("event_type") == "flow_progress")
-    rows = ev.select(F.col("job_run_id").cast("int").alias("run"),
+    rows = ev.select(F.split("job_run_id", ":")[0].cast("int").alias("run"),
                      F.explode(F.from_json("details", schema)).alias("m"))
     return rows.groupBy("run", F.col("m.rule_name").alias("rule_name")).agg(
         F.sum("m.passed_records").alias("passed_records"), F.sum("m.failed_records").alias("failed_records"))

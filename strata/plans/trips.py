@@ -57,13 +57,19 @@ def report(trips: DataFrame) -> DataFrame:
         F.round(F.max("fare_amount"), 2).alias("max_fare"))
 
 
+def write_metrics(spark: SparkSession, base_dir: str, run_date: str, target: str) -> dict:
+    """Write the metrics of every trip to the new folder ``target``; hands status and rows written on."""
+    trip_metrics(spark, base_dir, run_date).write.parquet(target)
+    return {"status": "PASS", "row_count": spark.read.parquet(target).count()}   # from the file footers
+
+
 def trip_report_run(spark: SparkSession, base_dir: str, min_rows: int = 100,
                     run_date: str = "2025-04-01") -> DataFrame:
-    """Gate, then write the metrics table, then report over every trip."""
-    status = gate(spark, base_dir, "taxi_trips", min_rows)
-    if status["status"] != "PASS":
-        raise GateFailed(f"taxi_trips has {status['row_count']} rows, fewer than {min_rows}")
-    work = session.workspace(spark, "trip_report")
-    trips = read_table(spark, base_dir, "taxi_trips")
-    metrics(trips, run_date).write.mode("overwrite").parquet(f"{work}/trip_metrics")
-    return report(trips)
+    """Gate, then write the metrics table, then report over every trip; each step starts from what the one before handed on."""
+    counted = gate(spark, base_dir, "taxi_trips", min_rows)
+    if counted["status"] != "PASS":
+        raise GateFailed(f"taxi_trips has {counted['row_count']} rows, fewer than {min_rows}")
+    written = write_metrics(spark, base_dir, run_date, f"{session.workspace(spark, 'trip_report')}/trip_metrics")
+    if written["status"] != "PASS" or written["row_count"] != counted["row_count"]:
+        raise GateFailed(f"metrics were written for {written['row_count']} of {counted['row_count']} trips")
+    return report(read_table(spark, base_dir, "taxi_trips"))

@@ -90,3 +90,9 @@ def highest_version(spark: SparkSession, path: str, prefix: str, suffix: str = "
             if digits.isdigit():
                 best = max(best, int(digits))
     return best
+
+
+def published(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers of the entries named ``<prefix><n>`` under ``path``, in ascending order."""
+    names = (n.removeprefix(prefix) for n in child_names(spark, path) if n.startswith(prefix))
+    return sorted(int(n) for n in names if n.isdigit())
