@@ -221,9 +221,11 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
     left = left.join(_small(matched), "id").withColumn("rest", F.col("n") - needed)
     left = left.join(sets.select("id", "sizes"), "id")
     x, y = left.alias("x"), left.alias("y")
+    # what comes before the first shingle that both have isn't in the overlap
+    ahead = lambda side: _fits(F.col(f"{side}.n") - F.col(f"{side}.place"), F.col("x.n"), F.col("y.n"), percent)
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
                      & _fits(F.least("x.matched", "y.matched") + F.greatest("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"), percent)
-                     & ((F.col("x.place") + F.col("y.place")) * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+                     & ahead("x") & ahead("y")
                      & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n"), percent))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct())
     more = _overlaps(docs, _plausible(across, profiles, percent), text_column, size, percent)
