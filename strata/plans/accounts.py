@@ -16,11 +16,13 @@ from strata.functions import money
 from strata.operators import cdc, known_values, quality
 from strata.operators.merge import WhenMatched, WhenNotMatched, merge
 from strata.sources.tables import read_table
+from strata.streaming.buckets import BucketedTable
 from strata.streaming.cdc_stream import IncrementalState
 
 KEY = "c_custkey"
 SEQ = "processing_timestamp"
 TRACKED = ["c_name", "c_address", "c_phone", "c_acctbal", "c_mktsegment", "c_comment", "record_type"]
+PERSONAL = ["c_name", "c_address", "c_phone", "c_comment"]
 ORDER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"]
 
 # The account-order rule set: one fail, three drop and three warn rules.
@@ -85,6 +87,35 @@ def kept_accounts(spark: SparkSession, root: str, **options) -> IncrementalState
     return IncrementalState(spark, root, [KEY], SEQ, TRACKED, _is_delete(), _is_truncate(), **options)
 
 
+class AccountStore:
+    """The stored change log of the accounts and the type 2 history derived from it, both in partitions by account."""
+
+    def __init__(self, spark: SparkSession, root: str, **options):
+        self.log, self.history = (BucketedTable(spark, f"{root.rstrip('/')}/{name}", [KEY], **options) for name in ("changes", "history"))
+
+    def load(self, changes: DataFrame) -> None:
+        """Store a first change log and its history."""
+        self.log.replace(changes)
+        self.history.create(scd2_history(self.log.read()), self.log.buckets())
+
+    def erase_closed(self) -> None:
+        """Remove the personal data of accounts that a delete or truncate ended, so that no rebuild brings it back.
+
+        Only partitions with something left to erase are replaced. The history comes first: if the run stops
+        half way, the log still shows what is to be done, and the next run does it.
+        """
+        rows = self.log.read()
+        named = rows.where(F.coalesce(*[F.col(c) for c in PERSONAL]).isNotNull()).select(KEY).distinct()
+        closed = named.join(scd1_ignore_nulls(rows).select(KEY), KEY, "left_anti").withColumn("_closed", F.lit(True)).checkpoint()
+        buckets = self.log.touched(closed)
+        if not buckets:
+            return
+        erased = self.log.read(buckets).join(closed, KEY, "left").select(
+            *[F.when(F.col("_closed").isNull(), F.col(c)).alias(c) if c in PERSONAL else c for c in rows.columns])
+        self.history.replace(scd2_history(erased))
+        self.log.replace(erased)
+
+
 def cdc_scd1_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd1_latest(_changes(spark, base_dir))
 
@@ -105,6 +136,15 @@ def scd2_ignore_null_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2_ignore_nulls(_changes(spark, base_dir))
 
 
+def erase_closed_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored change log after the personal data of closed accounts was erased."""
+    store = AccountStore(spark, session.workspace(spark, "account_store"))
+    session.shared_root(spark)
+    store.load(_changes(spark, base_dir))
+    store.erase_closed()
+    return store.log.read()
+
+
 def cdc_apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2_with_deletes(_changes(spark, base_dir))
 

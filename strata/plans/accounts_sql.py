@@ -63,6 +63,12 @@ SELECT c_custkey,
 FROM o GROUP BY c_custkey
 """
 
+ERASE_CLOSED_ACCOUNTS_SQL = f"""
+SELECT a.* REPLACE (CASE WHEN o.k IS NOT NULL THEN c_name END AS c_name, CASE WHEN o.k IS NOT NULL THEN c_address END AS c_address,
+                    CASE WHEN o.k IS NOT NULL THEN c_phone END AS c_phone, CASE WHEN o.k IS NOT NULL THEN c_comment END AS c_comment)
+FROM account_changes a LEFT JOIN (SELECT c_custkey AS k FROM ({CDC_IGNORE_NULL_UPDATES_SQL})) o ON a.c_custkey = o.k
+"""
+
 ORDER_FEED_CHECKED_SQL = """
 SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority
 FROM order_feed

@@ -11,6 +11,8 @@ schema (unrounded amounts, returns kept and flagged).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,10 +100,14 @@ def order_ts(c: str = "order_datetime") -> Column:
     return parse_ts(c)
 
 
-def cleaned_orders(orders: DataFrame) -> DataFrame:
-    """Batch-mart silver orders: ids present, positive quantity, amounts rounded to cents."""
-    kept = orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
-                        & (F.col("quantity") > 0))
+def usable_deliveries(orders: DataFrame) -> DataFrame:
+    """Order rows with ids and a positive quantity."""
+    return orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
+
+
+def cleaned_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Batch-mart silver orders: ids present, positive quantity, amounts rounded to cents; ``keep`` names further columns to carry."""
+    kept = usable_deliveries(orders)
     total = money.round2(money.gross("quantity", "unit_price"))
     disc = money.round2(money.discount("quantity", "unit_price", "discount_percent"))
     return kept.select(
@@ -110,7 +116,7 @@ def cleaned_orders(orders: DataFrame) -> DataFrame:
         total.cast("double").alias("total_amount"),
         disc.cast("double").alias("discount_amount"),
         money.round2(total - disc).cast("double").alias("net_amount"),
-        "payment_method")
+        "payment_method", *keep)
 
 
 def silver_orders_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -471,7 +477,7 @@ def order_corrections_restated(spark: SparkSession, base_dir: str, table: str |
     earlier run wrote; its orders are carried on, and days already reported are restated.
     """
     table = table or f"{session.workspace(spark, 'restated_orders')}/orders"
-    usable = _table(spark, base_dir, "shop_orders").where("order_id IS NOT NULL AND customer_id IS NOT NULL AND quantity > 0")
+    usable = usable_deliveries(_table(spark, base_dir, "shop_orders"))
     restate_orders(usable, spark.read.parquet(previous) if previous else None).write.parquet(table)
     return restated_revenue(spark.read.parquet(table))
 
