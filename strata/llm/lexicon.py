@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 from strata.llm import words
 from strata.llm.arrow import annotate, slices
@@ -75,10 +76,27 @@ class Vocabulary:
 _vocabulary = cache(Vocabulary)
 
 
+_library = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
+
+@cache
+def _newer_letters() -> frozenset[str]:
+    """Letters, marks and unknown characters that came after Unicode 3.2, on which tables of different age disagree."""
+    newer = (chr(c) for c in range(0x40000) if unicodedata.ucd_3_2_0.category(chr(c)) == "Cn")
+    return frozenset(c for c in newer if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Cn")
+
+
+def _normal(text: str) -> str:
+    if text.isascii():
+        return text.lower()
+    if not _newer_letters().isdisjoint(text):
+        return _library.normalize_str(text)   # much slower
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 def normalise(texts: list[str]) -> pa.Array:
-    """Composed characters in lower case; every character by itself, so a final sigma is like any other."""
-    return pa.array([t.lower() if t.isascii() else unicodedata.normalize("NFC", t).replace("Σ", "σ").lower()
-                     for t in texts], pa.string())
+    """Composed characters in lower case, as the tokenizers library has them; every character by itself, so a final sigma is like any other."""
+    return pa.array([_normal(t) for t in texts], pa.string())
 
 
 class Lexicon(NamedTuple):

@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Turns in one text; a longer dialogue continues in the next part.
-TURNS_PER_PART = 256
 SYSTEM = "system"
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
-                        turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+                        turns_per_part: int | None = None) -> DataFrame:
     """Render each dialogue once from the perspective of every speaker.
 
     Returns `conversation`, `perspective`, `part`, `text` and `mask`: runs of characters of the
-    text (`n_chars`) with whether they are trained on. Parts hold the turns numbered from
-    part * turns_per_part on. Every turn of a speaker is rendered, in order of turn number, then
+    text (`n_chars`) with whether they are trained on. A dialogue is one text for each speaker,
+    however long it is (up to the 2 GB that a Spark row can hold), and `part` is 0. Only with
+    `turns_per_part` is it cut: a part holds the turns numbered from part * turns_per_part on. Every turn of a speaker is rendered, in order of turn number, then
     speaker, then text; a turn stored twice counts once. The system speaks in every text but has no
     perspective of its own. A turn without a speaker belongs to an unnamed user, a turn without
     text is empty, one without a number comes first. Rows without a conversation are left out, and
@@ -32,7 +31,7 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
     name = (F.when(F.col("speaker") == SYSTEM, F.lit(SYSTEM)).when(own, F.lit("assistant"))
             .otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), F.col("speaker")), F.lit("")))))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long")
+    part = F.lit(0).cast("long") if turns_per_part is None else F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long")
     rendered = said.join(speakers, "conversation").select(
         "conversation", "perspective", part.alias("part"),
         F.struct("turn", "speaker", "said", F.concat(F.lit("<|"), name, F.lit("|>\n")).alias("head"), own.alias("trained")).alias("line"))

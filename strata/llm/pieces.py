@@ -7,12 +7,13 @@ once for each distinct piece that a worker meets.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Callable
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from strata.llm.arrow import text_buffers
 from strata.llm.words import hash_spans
@@ -24,11 +25,13 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 
 @cache
 def _classes() -> np.ndarray:
+    """The class of every code point, as the tokenizers library sees it; planes from the fifth on hold no letters or numbers."""
     table = np.full(0x110000, OTHER, np.uint8)
-    kinds = {"L": LETTER, "N": NUMBER}
-    for code in range(0x110000):
-        if kind := kinds.get(unicodedata.category(chr(code))[0]):
-            table[code] = kind
+    codes = np.array([c for c in range(0x40000) if not 0xD800 <= c < 0xE000])
+    text = "".join(map(chr, codes))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text):
+            table[codes[start:end]] = kind
     table[WHITE_SPACE] = SPACE
     return table
 

@@ -34,7 +34,7 @@ def test_captures_meet_the_entries_of_their_time(spark):
 def test_each_speaker_becomes_the_assistant(spark):
     # a made-up dialogue with a repeated turn, a nameless speaker and an empty turn
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, None, "Hm"), (1, 300, "ann", None), (None, 1, "x", "y")]
-    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), turns_per_part=256).collect()
     found = {(r.perspective, r.part): r for r in rows}
     assert set(found) == {("ann", 0), ("ann", 1), ("bob", 0), ("bob", 1)}
     assert found["ann", 0].text == ("<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\nHello<|end|>\n<|user|>\nHm<|end|>\n")
@@ -45,3 +45,16 @@ def test_each_speaker_becomes_the_assistant(spark):
         trained += found["bob", 0].text[at:at + m.n_chars] if m.trained else ""
         at += m.n_chars
     assert trained == "Hello<|end|>\n"
+
+
+def test_a_long_dialogue_is_one_text_for_each_speaker(spark):
+    fields = "conv_id long, turn long, role string, text string"
+    turns = [(1, i, ["system", "ann", "bob"][min(i, 1 + i % 2)], f"said {i}") for i in range(1000)]  # made-up dialogue
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, fields)).collect()
+    assert {r.perspective for r in rows} == {"ann", "bob"} and len(rows) == 2
+    for r in rows:
+        name = lambda speaker: "system" if speaker == "system" else "assistant" if speaker == r.perspective else f"user name={speaker}"
+        want = [(f"<|{name(speaker)}|>\n", f"{said}<|end|>\n", speaker == r.perspective) for _, _, speaker, said in turns]
+        assert r.text == "".join(head + said for head, said, _ in want)
+        assert [tuple(m) for m in r.mask] == [m for head, said, own in want for m in ((len(head), False), (len(said), own))]
+    assert perspectives.rotate_perspectives(spark.createDataFrame([], fields)).collect() == []
