@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +17,10 @@ from strata.llm import words
 from strata.llm.arrow import annotate, text_buffers
 from strata.session import shared_root
 
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_upper long, n_letters long, n_listed_words long"
-#: Frequent function words of English, French, German and Spanish.
-FUNCTION_WORDS = "the of and to in that is with for la de le les un et est des que der die das und ist nicht el en los una por con".split()
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_upper long, n_short_words long, n_ends long"
 REPEAT_WINDOW = 5
+#: Most characters of a short word; languages written with spaces have many of them between longer words.
+SHORT_WORD = 3
 GOOD, BAD, ABSTAIN = 1, 2, 0
 
 
@@ -45,7 +46,9 @@ def measure(texts: pa.Array) -> list[pa.Array]:
     w = words.split(texts, words.NOT_SPACE, lower=False)
     hashed = words.hashes(w, words.NOT_SPACE)
     character = (data & 0xC0) != 0x80
-    upper, lower = (data >= 0x41) & (data <= 0x5A), (data >= 0x61) & (data <= 0x7A)
+    before = np.append(0, np.cumsum(character))
+    short = (before[w.ends] - before[w.starts] <= SHORT_WORD) & words.ALPHANUMERIC[words.LOWER[w.data[w.starts]]]
+    ends = np.isin(w.data[w.ends - 1], list(b".!?"))
 
     starts = np.flatnonzero(w.text[REPEAT_WINDOW - 1:] == w.text[:len(w.text) - REPEAT_WINDOW + 1]) if len(hashed) >= REPEAT_WINDOW else np.zeros(0, int)
     window = salt[w.text[starts]]
@@ -61,17 +64,18 @@ def measure(texts: pa.Array) -> list[pa.Array]:
     line, owner = line[order], owner[order]
     again = owner[1:][(line[1:] == line[:-1]) & (owner[1:] == owner[:-1])]
 
-    listed = np.sort(words.hashes(words.split(pa.array([" ".join(FUNCTION_WORDS)]), words.NOT_SPACE), words.NOT_SPACE))
     per_text = lambda member: np.bincount(w.text[member], minlength=n)
     columns = [w.counts, count(words.NOT_SPACE[data] & character), count(np.isin(data, list(b"#*$%&|<>"))), np.bincount(again, minlength=n),
-               per_text(covered[:len(hashed)]), np.bincount(owner, minlength=n), count(upper), count(upper | lower), per_text(words.find(listed, hashed) >= 0)]
+               per_text(covered[:len(hashed)]), np.bincount(owner, minlength=n),
+               pc.count_substring_regex(texts, r"\p{Lu}").to_numpy(zero_copy_only=False), per_text(short), per_text(ends)]
     return [pa.array(c.astype(np.int64)) for c in columns]
 
 
 def votes() -> dict[str, Column]:
     """Each rule's vote from the measures: 1 good, 2 bad, 0 abstains.
 
-    Most rules know only signs of bad text; that a text has none of them is no praise.
+    Most rules know only signs of bad text; that a text has none of them is no praise. Short words
+    and sentences speak for a text in any language that puts spaces between words.
     """
     per_word = lambda c: F.col(c) / F.greatest("n_words", F.lit(1))
 
@@ -81,10 +85,11 @@ def votes() -> dict[str, Column]:
     return {
         "symbols": rule(per_word("n_symbols") > 0.1),
         "duplicate_lines": rule((F.col("n_lines") >= 3) & (F.col("n_dup_lines") > 0.3 * F.col("n_lines"))),
-        "repeated_words": rule(per_word("n_repeat_words") > 0.15),
+        "repeated_words": rule(per_word("n_repeat_words") > 0.2),
         "word_length": rule(~per_word("word_chars").between(2.5, 12)),
-        "capitals": rule((F.col("n_letters") >= 20) & (F.col("n_upper") > 0.4 * F.col("n_letters"))),
-        "function_words": rule((F.col("n_words") >= 30) & (per_word("n_listed_words") < 0.05), per_word("n_listed_words") > 0.08),
+        "capitals": rule((F.col("word_chars") >= 25) & (F.col("n_upper") > 0.35 * F.col("word_chars"))),
+        "short_words": rule((F.col("n_words") >= 30) & (per_word("n_short_words") < 0.04), per_word("n_short_words").between(0.12, 0.65)),
+        "sentences": rule(per_word("n_ends") > 0.5, per_word("n_ends").between(0.02, 0.34)),
     }
 
 
@@ -92,7 +97,8 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.
     """The probability that documents with each vote pattern are good.
 
     Rules are taken to err independently. Each one's votes among good and among bad documents are
-    estimated together with the share of good ones. At first a document counts as good unless a
+    estimated together with the share of good ones. A rule that abstains says nothing about the
+    document, so text that some rules can't read is judged by the others. At first a document counts as good unless a
     rule votes against it, and rules are slightly held to be more often right than wrong.
     """
     good = np.where((patterns == BAD).any(1), 0.1, 0.9)
@@ -103,7 +109,9 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.
         seen = np.einsum("pc,prv->crv", weight, onehot)
         seen += believed * np.array([[[1.0, 1.5, 0.5]], [[1.0, 0.5, 1.5]]]) / 30
         share = (weight.sum(0) + 1) / (weight.sum() + 2)
-        odds = np.log(share) + np.einsum("prv,crv->pc", onehot, np.log(seen / seen.sum(2, keepdims=True)))
+        weighed = np.log(seen / seen.sum(2, keepdims=True))
+        weighed[:, :, ABSTAIN] = 0
+        odds = np.log(share) + np.einsum("prv,crv->pc", onehot, weighed)
         new = 1 / (1 + np.exp(np.clip(odds[:, 1] - odds[:, 0], -500, 500)))
         if np.abs(new - good).max() < 1e-6:
             break
