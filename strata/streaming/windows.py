@@ -12,6 +12,10 @@ from strata.streaming import runs
 from strata.streaming.writers import read_batches, write_batch_once
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def windowed_counts(events: DataFrame, event_col: str, keys: Sequence[str] = (), window: str = "30 seconds",
                     watermark: str = "1 minute", count_col: str = "order_count") -> DataFrame:
     """Counts per tumbling window (aligned to the epoch) and key; state is
@@ -25,7 +29,14 @@ def windowed_counts(events: DataFrame, event_col: str, keys: Sequence[str] = (),
 
 
 def run_update_mode(counts: DataFrame, target: str, checkpoint: str) -> list[dict]:
-    """Emit changed windows each micro-batch (update mode) into batch folders."""
+    """Emit changed windows each micro-batch (update mode) into batch folders.
+
+    Open windows are kept on disk rather than in executors' memory, unless the session names a state store.
+    """
+    spark = counts.sparkSession
+    if STATE_STORE not in spark.conf.getAll:
+        spark.conf.set(STATE_STORE, ON_DISK)
+
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch_once(df.withColumn("_batch", F.lit(batch_id)), target, batch_id)
     return runs.foreach_batch(counts, sink, checkpoint, output_mode="update")
