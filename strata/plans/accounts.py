@@ -104,6 +104,7 @@ class AccountStore:
         Only partitions with something left to erase are replaced. The history comes first: if the run stops
         half way, the log still shows what is to be done, and the next run does it.
         """
+        session.shared_root(self.log.spark)   # where checkpoints go
         rows = self.log.read()
         named = rows.where(F.coalesce(*[F.col(c) for c in PERSONAL]).isNotNull()).select(KEY).distinct()
         closed = named.join(scd1_ignore_nulls(rows).select(KEY), KEY, "left_anti").withColumn("_closed", F.lit(True)).checkpoint()
@@ -139,7 +140,6 @@ def scd2_ignore_null_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 def erase_closed_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored change log after the personal data of closed accounts was erased."""
     store = AccountStore(spark, session.workspace(spark, "account_store"))
-    session.shared_root(spark)
     store.load(_changes(spark, base_dir))
     store.erase_closed()
     return store.log.read()
