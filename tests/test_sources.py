@@ -229,3 +229,12 @@ def test_flows_append_by_name_with_subsets(spark, tmp_path):
     assert not flows.append_once(spark.createDataFrame([("c", 4)], "v string, id int"), target, "subset")
     rows = sorted(tuple(r) for r in flows.read_flows(spark, target, ["full", "subset"]).select("id", "v", "x").collect())
     assert rows == [(1, "a", 2.0), (3, "b", None)]
+
+
+def test_local_streams_write_progress_without_extra_processes(spark, tmp_path):
+    from strata.streaming import runs
+    put(str(tmp_path), "/in/a.json", ['{"id": 1}'])
+    seen = []
+    runs.foreach_batch(ingest.order_lines(spark, str(tmp_path / "in")),
+                       lambda df, _: seen.append(df.sparkSession.conf.get(runs.PROGRESS_FILES, None)), str(tmp_path / "s"))
+    assert seen == [runs.LOCAL_PROGRESS_FILES] and spark.conf.get(runs.PROGRESS_FILES, None) is None
