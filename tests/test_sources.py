@@ -231,6 +231,23 @@ def test_flows_append_by_name_with_subsets(spark, tmp_path):
     assert rows == [(1, "a", 2.0), (3, "b", None)]
 
 
+def _jobs(spark, progress) -> int:
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(progress[0]["runId"]))
+
+
+def test_a_batch_without_new_fields_is_one_job(spark, tmp_path):
+    zone, target = str(tmp_path / "zone"), str(tmp_path / "t")
+    for i in range(4):
+        put(zone, f"/in/f{i}.json", [f'{{"id": {i}}}'], time.time() - 100 + i)
+    progress = ingest.ingest_evolving(spark, f"{zone}/in", SCHEMA, target, str(tmp_path / "s"), max_files=1, zone=zone)
+    assert len(progress) == 4 and _jobs(spark, progress) == 4
+    put(zone, "/in/g.json", ['{"id": 9, "extra": 1}'])
+    ingest.ingest_evolving(spark, f"{zone}/in", SCHEMA, target, str(tmp_path / "s"), max_files=1, zone=zone)
+    rows = sorted((r.id, r.extra) for r in ingest.read_ingested(spark, target).collect())
+    assert rows == [(0, None), (1, None), (2, None), (3, None), (9, "1")]
+    assert os.listdir(f"{target}/_staging") == []
+
+
 def test_local_streams_write_progress_without_extra_processes(spark, tmp_path):
     from strata.streaming import runs
     put(str(tmp_path), "/in/a.json", ['{"id": 1}'])
