@@ -248,6 +248,18 @@ def test_a_batch_without_new_fields_is_one_job(spark, tmp_path):
     assert os.listdir(f"{target}/_staging") == []
 
 
+def test_logging_progress_adds_no_job_to_a_batch(spark, tmp_path, monkeypatch):
+    from strata.streaming import runs
+    zone, reports, run = str(tmp_path / "zone"), [], runs.foreach_batch
+    monkeypatch.setattr(runs, "foreach_batch", lambda *a: reports.extend(run(*a)) or reports)
+    for i, lines in enumerate((['{"SalesOrderID": 1}'] * 2, [""], ['{"SalesOrderID": 2}'])):
+        put(zone, f"/landing/stream/orders/f{i}.json", lines, time.time() - 100 + i)
+    log = landing.ingest_orders_logged(spark, zone, str(tmp_path / "t"), str(tmp_path / "s"), str(tmp_path / "log"))
+    orders = "/landing/stream/orders"
+    assert sorted((r.batch_id, r.path) for r in log.collect()) == [(0, f"{orders}/f0.json"), (1, ""), (2, f"{orders}/f2.json")]
+    assert _jobs(spark, reports) == 3
+
+
 def test_local_streams_write_progress_without_extra_processes(spark, tmp_path):
     from strata.streaming import runs
     put(str(tmp_path), "/in/a.json", ['{"id": 1}'])
