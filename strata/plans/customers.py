@@ -19,6 +19,8 @@ from strata.sources.tables import read_table
 
 #: Days before a snapshot whose orders count as recent.
 RECENT_DAYS = 90
+#: Most deliveries, each counted once per snapshot that may know it, for one task that makes snapshots.
+ROWS_PER_TASK = 1_000_000
 FEATURES = ("customer_id string, orders_total bigint, revenue_total double, orders_90d bigint, revenue_90d double, "
             "days_since_last_order int, snapshot_date date")
 
@@ -61,12 +63,12 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 
-def features_at(deliveries: DataFrame, snapshots: list[dt.date]) -> DataFrame:
+def features_at(deliveries: DataFrame, snapshots: list[dt.date], tasks: int = 1) -> DataFrame:
     """Each customer's orders as they were known at the start of each day in ``snapshots``, all first days of a month.
 
     A delivery is its order's last known one from the month after it came in until a later one
     replaces it. Orders of a customer that count in the same snapshots are summed before they are
-    spread over them.
+    spread over them. That is done where all of a customer's sums are, in ``tasks`` parts.
     """
     after = lambda day: F.add_months(_month(day), 1)
     row = F.struct("ingested_at", F.struct(*deliveries.columns).alias("delivery"))
@@ -79,7 +81,7 @@ def features_at(deliveries: DataFrame, snapshots: list[dt.date]) -> DataFrame:
     counting = F.filter(F.array(*map(F.lit, snapshots)).cast("array<date>"),
                         lambda s: (s >= F.col("counts_from")) & F.coalesce(s < F.col("known_to"), F.lit(True)))
     recent = F.col("snapshot_date") <= F.col("recent_to")
-    found = summed.withColumn("snapshot_date", F.explode(counting)).groupBy("snapshot_date", "customer_id").agg(
+    found = summed.repartition(tasks, "customer_id").withColumn("snapshot_date", F.explode(counting)).groupBy("snapshot_date", "customer_id").agg(
         F.sum("n").alias("orders_total"), F.sum("net").alias("net"), F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("orders_90d"),
         F.sum(F.when(recent, F.col("net"))).alias("recent_net"), F.max("last_day").alias("last_day"))
     return found.select("customer_id", "orders_total", _sum_or_zero(F.col("net")).alias("revenue_total"), "orders_90d",
@@ -92,11 +94,13 @@ def update_features(spark: SparkSession, deliveries: DataFrame, table: str) -> D
     There is one snapshot for each month in which orders came in. Stored ones stay as they are, but for the latest:
     its month may not have been over. Deliveries are stamped as they come in, so new ones can't change the others.
     """
-    months = deliveries.select(F.add_months(_month("ingested_at"), 1).alias("s")).where("s IS NOT NULL").distinct().collect()
+    months = deliveries.groupBy(F.add_months(_month("ingested_at"), 1).alias("s")).count().where("s IS NOT NULL").collect()
     stored = spark.read.schema(FEATURES).parquet(table).agg(F.max("snapshot_date")).first()[0] if fs.exists(spark, table) else None
     due = sorted(r.s for r in months if stored is None or r.s >= stored)
     if due:
-        (features_at(deliveries, due).repartition("snapshot_date", F.pmod(F.xxhash64("customer_id"), F.lit(16)))
+        spread = sum(r["count"] * sum(s >= r.s for s in due) for r in months)
+        tasks = max(spark.sparkContext.defaultParallelism, -(-spread // ROWS_PER_TASK))
+        (features_at(deliveries, due, tasks).repartition("snapshot_date", F.pmod(F.xxhash64("customer_id"), F.lit(16)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(table))
     return spark.read.schema(FEATURES).parquet(table).select("snapshot_date", *[c.split()[0] for c in FEATURES.split(", ")[:-1]])
 

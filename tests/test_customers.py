@@ -54,3 +54,10 @@ def test_erased_accounts_stay_erased(spark, sf001, tmp_path):
     before = files()
     store.erase_closed()
     assert files() == before
+
+
+def test_orders_spread_over_snapshots_are_not_shuffled(spark):
+    rows = spark.createDataFrame([order("a", "x", "2024-01-30", 1, "2024-01-31")], ORDER)
+    plan = customers.features_at(rows, [dt.date(2024, 2, 1)], tasks=3)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Generate explode", 1)
+    assert "Exchange" not in above and "Exchange hashpartitioning(customer_id" in below
