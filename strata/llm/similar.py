@@ -32,6 +32,8 @@ FRAGMENTS = 32
 FRAGMENT_SHINGLES = 64
 #: Frequent shingles that are looked at last when candidates are sought; the choice changes only speed.
 FREQUENT = 200_000
+#: Shingles that a task counts at once, a few hundred megabytes of memory at most.
+COUNTED = 8_000_000
 #: Columns with a row's number and with its id.
 ROW, OWN = "row_of_document", "id_of_document"
 #: Tables of up to so many bytes are sent to all executors; larger ones are joined by shuffling.
@@ -59,22 +61,48 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
 
 
 def frequent_shingles(docs: DataFrame, text_column: str, size: int = SHINGLE_WORDS, limit: int = FREQUENT) -> np.ndarray:
-    """Shingles that many documents share, the most frequent ones last."""
+    """Shingles that many documents share, the most frequent ones last.
+
+    They are counted where two documents close to each other in the table share one. The more documents
+    share a shingle, the surer it is noticed, so what is missed stays small however long the table is.
+    """
     ship_code(docs.sparkSession)
 
+    def shared(sets: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        s, counts = (np.concatenate(x) for x in zip(*sets))
+        ends = np.cumsum(counts)
+        sums = np.diff(np.append(np.uint64(0), np.cumsum(s))[np.append(0, ends)])
+        distinct = np.zeros(len(counts), bool)
+        distinct[np.unique(sums, return_index=True)[1]] = True  # copies say nothing about how many texts share a shingle
+        s = np.sort(s[np.repeat(distinct, counts)])
+        first = np.flatnonzero(np.append(True, s[1:] != s[:-1])) if len(s) else np.zeros(0, int)
+        n = np.diff(np.append(first, len(s)))
+        return pa.RecordBatch.from_arrays([pa.array(s[first[n > 1]].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["shingle", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
             texts = batch.column(0).cast(pa.string())
             for start, stop in slices(texts, 8_000_000):
-                s = np.sort(shingle_sets(texts.slice(start, stop - start), size)[0])
-                first = np.flatnonzero(np.append(True, s[1:] != s[:-1])) if len(s) else np.zeros(0, int)
-                n = np.diff(np.append(first, len(s)))
-                often = n >= max(4, (stop - start) // 500)
-                yield pa.RecordBatch.from_arrays([pa.array(s[first[often]].view(np.int64)), pa.array(n[often].astype(np.int64))], ["shingle", "n"])
+                sets.append(shingle_sets(texts.slice(start, stop - start), size))
+                held += len(sets[-1][0])
+                if held >= COUNTED:
+                    yield shared(sets)
+                    sets, held = [], 0
+        if sets:
+            yield shared(sets)
 
     texts = docs.select(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
-    top = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(limit)
-    return top.toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+    counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2").checkpoint()
+    # the least count of which no more than `limit` shingles come to the driver
+    least, taken = None, 0
+    for n, shingles in counts.groupBy("n").count().orderBy(F.desc("n")).collect():
+        taken += shingles
+        if taken > limit:
+            break
+        least = n
+    top = counts.where(F.col("n") >= F.lit(least)).toPandas().sort_values(["n", "shingle"])
+    return top["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
 def _profiles(s: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> pa.ListArray:
