@@ -267,3 +267,24 @@ def test_local_streams_write_progress_without_extra_processes(spark, tmp_path):
     runs.foreach_batch(ingest.order_lines(spark, str(tmp_path / "in")),
                        lambda df, _: seen.append(df.sparkSession.conf.get(runs.PROGRESS_FILES, None)), str(tmp_path / "s"))
     assert seen == [runs.LOCAL_PROGRESS_FILES] and spark.conf.get(runs.PROGRESS_FILES, None) is None
+
+
+def test_several_streams_read_every_file_once_and_keep_the_cap(spark, tmp_path):
+    zone, target, state = str(tmp_path / "zone"), str(tmp_path / "t"), str(tmp_path / "s")
+    orders = "/landing/stream/orders"
+    # made-up names: numbered ones that end alike, very short ones, and ones with other characters
+    names = [f"h{i:02d}00.json" for i in range(24)] + ["a.json", "7.json", "bc.json", "x-é00.json", "x_[1]00.json", "é.json"]
+    for i, name in enumerate(names):
+        put(zone, f"{orders}/{name}", [f'{{"SalesOrderID": {i}}}'], time.time() - 100)
+
+    def ids():
+        return sorted(r.SalesOrderID for r in ingest.read_target(spark, target).collect())
+
+    progress = landing.ingest_orders(spark, zone, target, state, max_files=2, streams=4)
+    assert ids() == list(range(len(names)))
+    assert len({p["runId"] for p in progress}) == 4 and max(p["numInputRows"] for p in progress) == 2
+    with_files = [sum(p["numInputRows"] for p in progress if p["runId"] == run) for run in {p["runId"] for p in progress}]
+    assert min(with_files) >= 5
+    put(zone, f"{orders}/later.json", ['{"SalesOrderID": 99}'])
+    landing.ingest_orders(spark, zone, target, state, max_files=2)  # goes on with the streams that it began with
+    assert ids() == [*range(len(names)), 99]
