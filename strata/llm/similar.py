@@ -30,6 +30,8 @@ PERCENT = 90
 #: Most fragments of a document, a power of two, and how many shingles one has before there are more fragments.
 FRAGMENTS = 32
 FRAGMENT_SHINGLES = 64
+#: Fragment sizes are kept in two bytes each, which is enough for sets of up to so many shingles.
+SIZED = 800_000
 #: Frequent shingles that are looked at last when candidates are sought; the choice changes only speed.
 FREQUENT = 200_000
 #: Shingles that a task counts at once, a few hundred megabytes of memory at most.
@@ -133,7 +135,7 @@ def _describe(texts: pa.Array, common: np.ndarray, rank: np.ndarray, size: int,
     sizes = np.bincount(owner * FRAGMENTS + (s >> np.uint64(59)).astype(np.int64), minlength=n * FRAGMENTS)
     sums = [np.diff(np.append(np.uint64(0), np.cumsum(words.mix(s + np.uint64(k))))[np.append(first, len(s))]).view(np.int64) for k in (0, 1)]
     return [pa.array(counts), pa.array(sums[0]), pa.array(sums[1]),
-            pa.FixedSizeListArray.from_arrays(pa.array(sizes.astype(np.int32)), FRAGMENTS).cast(pa.list_(pa.int32())),
+            lists(np.full(n, FRAGMENTS), pa.array(np.minimum(sizes, 32767).astype(np.int16))),
             _profiles(s, counts, owner), _rarest(s, counts, owner, common, rank, percent)]
 
 
@@ -145,7 +147,7 @@ def _fits(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 def _small(rows: DataFrame) -> DataFrame:
     """Write the rows down, and mark them for broadcasting if they take few bytes."""
     rows = rows.checkpoint()
-    width = {"array<tinyint>": 1, "array<int>": 4, "array<bigint>": 8}
+    width = {"array<tinyint>": 1, "array<smallint>": 2, "array<bigint>": 8}
     arrays = [F.size(name) * width[kind] for name, kind in rows.dtypes if kind in width]
     taken = rows.agg(F.sum(sum(arrays, F.lit(16 * len(rows.columns))))).first()[0] or 0
     return F.broadcast(rows) if taken <= BROADCAST_BYTES else rows
@@ -184,6 +186,11 @@ def _room(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
 
 
+def _sizes_fit(a: str, b: str, n_a: str, n_b: str, percent: int) -> Column:
+    """Whether the fragment sizes of two sets leave room for enough overlap; of the largest sets they don't tell."""
+    return (F.least(n_a, n_b) > SIZED) | _fits(_room(a, b), F.col(n_a), F.col(n_b), percent)
+
+
 def _halved(profile: Column) -> Column:
     """The profile with each two neighbouring parts taken together."""
     return F.transform(F.sequence(F.lit(0), (F.size(profile) / 2 - 1).cast("int")),
@@ -199,12 +206,16 @@ def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame
             .where(_fits(room, F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b"))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """Write many rows down; as compressed columns they take a fraction of a checkpoint's disk space."""
+    path = f"{workspace(rows.sparkSession, 'similar')}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """Write the documents down with a number for each row, which ids needn't be."""
-    path = f"{workspace(docs.sparkSession, 'similar')}/rows"
-    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
-    numbered.write.parquet(path, compression="zstd")
-    return docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    return _written(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
@@ -214,8 +225,8 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
     common = frequent_shingles(docs, text_column, size)
     order = np.argsort(common)
     common, rank = common[order], order
-    described = annotate(docs.withColumn(OWN, F.col(id_column)), text_column, [ROW, OWN], "n_shingles long, key_1 long, key_2 long, sizes array<int>, profile array<tinyint>, rare array<long>",
-                         lambda texts: _describe(texts, common, rank, size, percent)).withColumnRenamed(ROW, "id").checkpoint()
+    described = _written(annotate(docs.withColumn(OWN, F.col(id_column)), text_column, [ROW, OWN], "n_shingles long, key_1 long, key_2 long, sizes array<smallint>, profile array<tinyint>, rare array<long>",
+                         lambda texts: _describe(texts, common, rank, size, percent)).withColumnRenamed(ROW, "id"))
     same = ["n_shingles", "key_1", "key_2"]
     first = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("same_as"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     copies = _small(described.select("id", *same).join(_small(first), same).select("id", "same_as"))
@@ -226,7 +237,7 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     # most shingles are in one document only
     several = _small(rarest.groupBy("shingle").count().where("count > 1").select("shingle"))
-    shared = rarest.join(several, "shingle").checkpoint()
+    shared = _written(rarest.join(several, "shingle"))
     # one member of each group and size band speaks for it: the one with the fewest rarer shingles
     band = F.floor(F.log("n") / float(-np.log(percent / 100))).alias("band")
     speaker = shared.groupBy("shingle", band).agg(F.min(F.struct("place", "id")).alias("speaker"))
@@ -234,19 +245,24 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
               .select(F.greatest("id", "speaker.id").alias("a"), F.least("id", "speaker.id").alias("b")).distinct())
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sizes").alias(f"sizes_{x}"))
     possible = (side("b").join(_small(side("a").join(_small(spoken), "a")), "b")
-                .where(_fits(_room("sizes_a", "sizes_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b", "n_a", "n_b"))
+                .where(_sizes_fit("sizes_a", "sizes_b", "n_a", "n_b", percent)).select("a", "b", "n_a", "n_b"))
     profiles = described.select("id", "profile")
     links = _overlaps(docs, _plausible(possible, profiles, percent), text_column, size, percent)
     groups = components(links)
 
     # groups with several components left: compare across them, as far as rarer shingles leave room
-    placed = shared.join(groups.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    left = placed.join(open_, "shingle").checkpoint()
+    placed = shared.join(_small(groups.select(F.col("a").alias("id"), F.col("b").alias("component"))), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # The first shingle that two similar documents share comes early in the shorter one. So a row needs an early
+    # one of another component, or is early itself.
+    early = _fits(F.col("n") - F.col("place"), F.col("n"), F.col("n"), percent)
+    open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.min(F.when(early, F.col("component"))).alias("early_low"), F.max(F.when(early, F.col("component"))).alias("early_high")).where("low < high")
+    meets = early | F.coalesce((F.col("early_low") != F.col("component")) | (F.col("early_high") != F.col("component")), F.lit(False))
+    left = _written(placed.join(open_, "shingle").select(*placed.columns, meets.alias("meets")))
     # Of two documents, the one whose rare shingles end earlier in the order has every one of them that both share
     # among the other's, too. So an overlap is at most those that other components have, and all that aren't rare.
     matched = left.groupBy("id").agg(F.count("*").alias("matched"))
-    left = left.join(_small(matched), "id").withColumn("rest", F.col("n") - needed)
+    left = left.where("meets").drop("meets").join(_small(matched), "id").withColumn("rest", F.col("n") - needed)
     left = left.join(sets.select("id", "sizes"), "id")
     x, y = left.alias("x"), left.alias("y")
     # what comes before the first shingle that both have isn't in the overlap
@@ -254,7 +270,7 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, size: int, percen
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
                      & _fits(F.least("x.matched", "y.matched") + F.greatest("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"), percent)
                      & ahead("x") & ahead("y")
-                     & _fits(_room("x.sizes", "y.sizes"), F.col("x.n"), F.col("y.n"), percent))
+                     & _sizes_fit("x.sizes", "y.sizes", "x.n", "y.n", percent))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct())
     more = _overlaps(docs, _plausible(across, profiles, percent), text_column, size, percent)
     groups = components(groups.unionByName(more))
